@@ -8,7 +8,7 @@ topic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.schemas import EVENT_FIELDS
@@ -25,3 +25,43 @@ def order_events(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return (orders.select(*ORDER_FIELDS)
             .join(line_part, "order_id", "left")
             .select(*EVENT_FIELDS))
+
+
+def publish_events(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Events as published: the item number stays an integer for the JSON body."""
+    line_part = lines.select("order_id", "order_item_id", "product_id", "seller_id",
+                             "price", "freight_value")
+    return (orders.select(*ORDER_FIELDS)
+            .join(line_part, "order_id", "left")
+            .select(*EVENT_FIELDS))
+
+
+def number_rows(df: DataFrame, *order: str, partitions: int | None = None) -> DataFrame:
+    """Add ``position`` numbering the rows 1..N in ``order``.
+
+    A global row_number would pull every row into one task. Instead the
+    rows are range-partitioned and sorted within partitions (a distributed
+    sort), tagged with an id that grows within each partition, and the
+    lineage is cut with a reliable checkpoint so the ids cannot change on
+    recomputation. Per-partition row counts (one row per partition, a
+    bounded table) give each partition its starting position. A
+    per-input-row sequence number ends the sort key, so even a single hot
+    sort value is split across range partitions.
+    """
+    seq = "_seq"
+    keyed = df.withColumn(seq, F.monotonically_increasing_id())
+    keys = [F.col(c).asc_nulls_last() for c in order] + [F.col(seq)]
+    ranged = (keyed.repartitionByRange(partitions, *keys) if partitions
+              else keyed.repartitionByRange(*keys))
+    tagged = (ranged.sortWithinPartitions(*keys)
+              .withColumn("_id", F.monotonically_increasing_id())
+              .withColumn("_part", F.shiftright("_id", 33))
+              .drop(seq)
+              .checkpoint(eager=True))
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_start"))
+    local = F.col("_id") - F.shiftleft(F.col("_part"), 33)
+    return (tagged.join(F.broadcast(starts), "_part")
+            .withColumn("position", (F.col("_start") + local + 1).cast("bigint"))
+            .drop("_part", "_id", "_start"))
