@@ -60,24 +60,36 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
                           C.review_score_int("review_score").alias("review_score"))
 
 
-def enrich_events(events: DataFrame, sides: SideTables) -> DataFrame:
-    """Events -> order fact (17 columns, sink order).
+# Side tables and the fact columns each one provides.
+SIDE_COLUMNS = {
+    "customers": ("customer_id", ["customer_city", "customer_state"]),
+    "products": ("product_id", ["product_category_name"]),
+    "sellers": ("seller_id", ["seller_city", "seller_state"]),
+}
+
+
+def enrich_events(events: DataFrame, sides: SideTables,
+                  columns: list[str] | None = None) -> DataFrame:
+    """Events -> order fact (17 columns in sink order, or ``columns`` of them).
 
     Reviews are joined first: events built from the exports are already
     hash-partitioned by order_id after the order/line join, so the review
     join reuses that partitioning instead of shuffling the events again.
+
+    With ``columns``, a customer, product or seller join runs only when one
+    of its columns is asked for. Those side tables hold one row per key, so
+    leaving out an unused left join changes no row; it saves a full shuffle
+    of the events. The review join always runs, because it sets the grain.
     """
-    fact = (events
-            .join(sides.reviews, "order_id", "left")
-            .join(sides.customers, "customer_id", "left")
-            .join(sides.products, "product_id", "left")
-            .join(sides.sellers, "seller_id", "left"))
-    return fact.select(
-        "order_id", "seller_id", "product_id", "customer_id", "order_status",
-        "order_item_id", "order_delivered_customer_date", "order_estimated_delivery_date",
-        "customer_city", "customer_state", "product_category_name",
-        "seller_city", "seller_state", "review_score",
-        C.order_hour().alias("order_hour"),
-        C.order_date().alias("order_date"),
-        C.total_price().alias("total_price"),
-    ).select(*FACT_COLUMNS)
+    wanted = list(FACT_COLUMNS) if columns is None else \
+        [c for c in FACT_COLUMNS if c in set(columns)]
+    fact = events.join(sides.reviews, "order_id", "left")
+    for side, (key, provided) in SIDE_COLUMNS.items():
+        if any(c in wanted for c in provided):
+            fact = fact.join(getattr(sides, side), key, "left")
+    derived = {
+        "order_hour": C.order_hour().alias("order_hour"),
+        "order_date": C.order_date().alias("order_date"),
+        "total_price": C.total_price().alias("total_price"),
+    }
+    return fact.select(*[derived.get(c, F.col(c)) for c in wanted])

@@ -22,11 +22,16 @@ def side_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> SideTab
                                    ex.sellers, ex.reviews)
 
 
-def order_fact(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    """The 17-column order fact of the exports in ``root`` (not stored)."""
+def order_fact(spark: SparkSession, root: str, fmt: str = "parquet",
+               columns: list[str] | None = None) -> DataFrame:
+    """The order fact of the exports in ``root`` (not stored).
+
+    All 17 columns, or only ``columns``: then side tables that provide none
+    of them are not joined (see ``enrich_events``).
+    """
     ex = Exports(spark, root, fmt)
     events = order_events(ex.orders, ex.lines)
-    return enrich_events(events, side_tables(spark, root, fmt))
+    return enrich_events(events, side_tables(spark, root, fmt), columns)
 
 
 def order_fact_from_files(spark: SparkSession, root: str, out: str | None = None,

@@ -18,6 +18,18 @@ from marketlens.plans.fact import FACT_CTES, order_fact
 from marketlens.sources.exports import Exports
 
 
+# Fact columns that several reports read together.
+DELIVERY = ("order_delivered_customer_date", "order_date")
+DELIVERY_DATES = ("order_delivered_customer_date", "order_estimated_delivery_date")
+PLACES = ("customer_city", "customer_state", "customer_id", "seller_id")
+SALES = ("order_id", "total_price")
+
+
+def _fact(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The fact with only ``columns``: unused side-table joins are left out."""
+    return order_fact(spark, root, columns=list(columns))
+
+
 def _sql(body: str, extra_ctes: str = "") -> str:
     return "WITH " + FACT_CTES + extra_ctes + "\n" + body
 
@@ -36,7 +48,7 @@ reviewed AS (SELECT * FROM fact WHERE review_score IS NOT NULL)"""
 
 def avg_delivery_time(spark: SparkSession, root: str) -> DataFrame:
     """Mean delivery time in days over fact rows: the delivery-time tile."""
-    return views.avg_delivery_time(order_fact(spark, root))
+    return views.avg_delivery_time(_fact(spark, root, *DELIVERY))
 
 
 AVG_DELIVERY_TIME_SQL = _sql(
@@ -44,7 +56,7 @@ AVG_DELIVERY_TIME_SQL = _sql(
 
 
 def avg_delivery_time_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return views.avg_delivery_time_by_state(order_fact(spark, root))
+    return views.avg_delivery_time_by_state(_fact(spark, root, *DELIVERY, "customer_state"))
 
 
 AVG_DELIVERY_TIME_BY_STATE_SQL = _sql("""
@@ -54,7 +66,7 @@ FROM timed GROUP BY customer_state""", DELIVERY_CTE)
 
 
 def delivery_time_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return views.delivery_time_by_category(order_fact(spark, root))
+    return views.delivery_time_by_category(_fact(spark, root, *DELIVERY, "product_category_name"))
 
 
 DELIVERY_TIME_BY_CATEGORY_SQL = _sql("""
@@ -63,7 +75,7 @@ FROM timed GROUP BY product_category_name""", DELIVERY_CTE)
 
 
 def review_score_by_delivery_days(spark: SparkSession, root: str) -> DataFrame:
-    return views.review_score_by_delivery_days(order_fact(spark, root))
+    return views.review_score_by_delivery_days(_fact(spark, root, *DELIVERY, "review_score", "order_id"))
 
 
 REVIEW_SCORE_BY_DELIVERY_DAYS_SQL = _sql("""
@@ -73,7 +85,7 @@ FROM timed GROUP BY delivery_days""", DELIVERY_CTE)
 
 
 def late_delivery_share_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return views.late_delivery_share_by_state(order_fact(spark, root))
+    return views.late_delivery_share_by_state(_fact(spark, root, "customer_state", *DELIVERY_DATES, "order_id"))
 
 
 LATE_DELIVERY_SHARE_BY_STATE_SQL = _sql("""
@@ -92,7 +104,7 @@ FROM (
 
 def daily_orders(spark: SparkSession, root: str) -> DataFrame:
     """Distinct orders per purchase day."""
-    return views.daily_orders(order_fact(spark, root))
+    return views.daily_orders(_fact(spark, root, "order_date", "order_id"))
 
 
 DAILY_ORDERS_SQL = _sql(
@@ -100,7 +112,7 @@ DAILY_ORDERS_SQL = _sql(
 
 
 def daily_orders_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return views.daily_orders_by_state(order_fact(spark, root))
+    return views.daily_orders_by_state(_fact(spark, root, "customer_state", "order_date", "order_id"))
 
 
 DAILY_ORDERS_BY_STATE_SQL = _sql("""
@@ -109,7 +121,7 @@ FROM fact GROUP BY customer_state, order_date""")
 
 
 def orders_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    return views.orders_by_hour(order_fact(spark, root))
+    return views.orders_by_hour(_fact(spark, root, "order_hour", "order_id"))
 
 
 ORDERS_BY_HOUR_SQL = _sql("""
@@ -118,7 +130,7 @@ FROM fact GROUP BY order_hour""")
 
 
 def day_part_orders(spark: SparkSession, root: str) -> DataFrame:
-    return views.day_part_orders(order_fact(spark, root))
+    return views.day_part_orders(_fact(spark, root, "order_hour", "order_id"))
 
 
 DAY_PART_ORDERS_SQL = _sql("""
@@ -131,7 +143,7 @@ FROM fact GROUP BY 1""")
 
 
 def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return views.monthly_category_revenue(order_fact(spark, root))
+    return views.monthly_category_revenue(_fact(spark, root, "order_date", "product_category_name", *SALES))
 
 
 MONTHLY_CATEGORY_REVENUE_SQL = _sql("""
@@ -141,7 +153,7 @@ FROM fact GROUP BY 1, 2""")
 
 
 def orders_by_status(spark: SparkSession, root: str) -> DataFrame:
-    return views.orders_by_status(order_fact(spark, root))
+    return views.orders_by_status(_fact(spark, root, "order_status", *SALES))
 
 
 ORDERS_BY_STATUS_SQL = _sql("""
@@ -153,7 +165,7 @@ FROM fact GROUP BY order_status""")
 # ---- places --------------------------------------------------------------
 
 def city_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return views.city_distribution(order_fact(spark, root))
+    return views.city_distribution(_fact(spark, root, *PLACES))
 
 
 CITY_DISTRIBUTION_SQL = _sql("""
@@ -163,7 +175,7 @@ FROM fact GROUP BY customer_city, customer_state""")
 
 
 def city_locations(spark: SparkSession, root: str) -> DataFrame:
-    return views.city_locations(order_fact(spark, root), Exports(spark, root).city_places)
+    return views.city_locations(_fact(spark, root, *PLACES), Exports(spark, root).city_places)
 
 
 CITY_LOCATIONS_SQL = _sql("""
@@ -176,7 +188,7 @@ WHERE p.latitude IS NOT NULL AND p.longitude IS NOT NULL""")
 
 
 def customers_per_state(spark: SparkSession, root: str) -> DataFrame:
-    return views.customers_per_state(order_fact(spark, root))
+    return views.customers_per_state(_fact(spark, root, "customer_state", "customer_id", "seller_id"))
 
 
 CUSTOMERS_PER_STATE_SQL = _sql("""
@@ -186,7 +198,7 @@ FROM fact GROUP BY customer_state""")
 
 
 def seller_state_summary(spark: SparkSession, root: str) -> DataFrame:
-    return views.seller_state_summary(order_fact(spark, root))
+    return views.seller_state_summary(_fact(spark, root, "seller_state", "seller_id", *SALES))
 
 
 SELLER_STATE_SUMMARY_SQL = _sql("""
@@ -196,7 +208,7 @@ FROM fact GROUP BY seller_state""")
 
 
 def state_to_state_flows(spark: SparkSession, root: str) -> DataFrame:
-    return views.state_to_state_flows(order_fact(spark, root))
+    return views.state_to_state_flows(_fact(spark, root, "seller_state", "customer_state", *SALES))
 
 
 STATE_TO_STATE_FLOWS_SQL = _sql("""
@@ -208,7 +220,7 @@ FROM fact GROUP BY seller_state, customer_state""")
 # ---- categories ----------------------------------------------------------
 
 def category_summary(spark: SparkSession, root: str) -> DataFrame:
-    return views.category_summary(order_fact(spark, root))
+    return views.category_summary(_fact(spark, root, "product_category_name", *SALES))
 
 
 CATEGORY_SUMMARY_SQL = _sql("""
@@ -218,7 +230,7 @@ FROM fact GROUP BY product_category_name""")
 
 
 def category_summary_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return views.category_summary_by_state(order_fact(spark, root))
+    return views.category_summary_by_state(_fact(spark, root, "customer_state", "product_category_name", *SALES))
 
 
 CATEGORY_SUMMARY_BY_STATE_SQL = _sql("""
@@ -229,7 +241,7 @@ FROM fact GROUP BY customer_state, product_category_name""")
 
 def top_categories(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The n best-selling categories by order lines, with revenue."""
-    return views.top_categories(order_fact(spark, root), n)
+    return views.top_categories(_fact(spark, root, "product_category_name", *SALES), n)
 
 
 def top_categories_sql(n: int = 10, states: Iterable[str] | None = None) -> str:
@@ -252,14 +264,14 @@ TOP_CATEGORIES_SQL = top_categories_sql()
 def top_categories_in_states(spark: SparkSession, root: str,
                              states: Iterable[str] | None = None, n: int = 10) -> DataFrame:
     """Top categories among customers of ``states``: filter first, then rank."""
-    return views.top_categories(filters.filter_by_state(order_fact(spark, root), states), n)
+    return views.top_categories(filters.filter_by_state(_fact(spark, root, "customer_state", "product_category_name", *SALES), states), n)
 
 
 TOP_CATEGORIES_IN_STATES_SQL = top_categories_sql()
 
 
 def category_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return views.category_ratings(order_fact(spark, root))
+    return views.category_ratings(_fact(spark, root, "product_category_name", "review_score"))
 
 
 CATEGORY_RATINGS_SQL = _sql("""
@@ -283,7 +295,7 @@ QUALIFY rank <= {int(n)}""")
 
 
 def best_rated_categories(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return views.best_rated_categories(order_fact(spark, root), n)
+    return views.best_rated_categories(_fact(spark, root, "product_category_name", "review_score"), n)
 
 
 BEST_RATED_CATEGORIES_SQL = rated_categories_sql(best=True)
@@ -292,14 +304,14 @@ BEST_RATED_CATEGORIES_SQL = rated_categories_sql(best=True)
 def best_rated_categories_in_states(spark: SparkSession, root: str,
                                     states: Iterable[str] | None = None,
                                     n: int = 10) -> DataFrame:
-    return views.best_rated_categories(filters.filter_by_state(order_fact(spark, root), states), n)
+    return views.best_rated_categories(filters.filter_by_state(_fact(spark, root, "customer_state", "product_category_name", "review_score"), states), n)
 
 
 BEST_RATED_CATEGORIES_IN_STATES_SQL = rated_categories_sql(best=True)
 
 
 def worst_rated_categories(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return views.worst_rated_categories(order_fact(spark, root), n)
+    return views.worst_rated_categories(_fact(spark, root, "product_category_name", "review_score"), n)
 
 
 WORST_RATED_CATEGORIES_SQL = rated_categories_sql(best=False)
@@ -308,7 +320,7 @@ WORST_RATED_CATEGORIES_SQL = rated_categories_sql(best=False)
 # ---- reviews -------------------------------------------------------------
 
 def avg_review_score(spark: SparkSession, root: str) -> DataFrame:
-    return views.avg_review_score(order_fact(spark, root))
+    return views.avg_review_score(_fact(spark, root, "review_score"))
 
 
 AVG_REVIEW_SCORE_SQL = _sql(
@@ -316,7 +328,7 @@ AVG_REVIEW_SCORE_SQL = _sql(
 
 
 def review_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return views.review_distribution(order_fact(spark, root))
+    return views.review_distribution(_fact(spark, root, "review_score", "order_id"))
 
 
 REVIEW_DISTRIBUTION_SQL = _sql("""
@@ -326,7 +338,7 @@ FROM reviewed GROUP BY review_score""", REVIEWED_CTE)
 
 
 def review_distribution_slice_share(spark: SparkSession, root: str) -> DataFrame:
-    return views.review_distribution_slice_share(order_fact(spark, root))
+    return views.review_distribution_slice_share(_fact(spark, root, "review_score", "order_id"))
 
 
 REVIEW_DISTRIBUTION_SLICE_SHARE_SQL = _sql("""
@@ -336,7 +348,7 @@ FROM (SELECT review_score, count(DISTINCT order_id) AS orders FROM reviewed GROU
 
 
 def review_distribution_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return views.review_distribution_by_state(order_fact(spark, root))
+    return views.review_distribution_by_state(_fact(spark, root, "customer_state", "review_score", "order_id"))
 
 
 REVIEW_DISTRIBUTION_BY_STATE_SQL = _sql("""
@@ -351,14 +363,14 @@ JOIN (SELECT customer_state, count(DISTINCT order_id) AS orders
 # ---- filter domains --------------------------------------------------------
 
 def state_filter_values(spark: SparkSession, root: str) -> DataFrame:
-    return views.state_filter_values(order_fact(spark, root))
+    return views.state_filter_values(_fact(spark, root, "customer_state"))
 
 
 STATE_FILTER_VALUES_SQL = _sql("SELECT DISTINCT customer_state FROM fact")
 
 
 def city_filter_values(spark: SparkSession, root: str) -> DataFrame:
-    return views.city_filter_values(order_fact(spark, root))
+    return views.city_filter_values(_fact(spark, root, "customer_city"))
 
 
 CITY_FILTER_VALUES_SQL = _sql("SELECT DISTINCT customer_city FROM fact")
@@ -394,15 +406,15 @@ UNFILTERED_FACT_SQL = _sql("SELECT * FROM fact")
 # ---- approximate counts ----------------------------------------------------
 
 def approx_daily_orders(spark: SparkSession, root: str) -> DataFrame:
-    return views.approx_daily_orders(order_fact(spark, root))
+    return views.approx_daily_orders(_fact(spark, root, "order_date", "order_id"))
 
 
 def approx_city_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return views.approx_city_distribution(order_fact(spark, root))
+    return views.approx_city_distribution(_fact(spark, root, *PLACES))
 
 
 def approx_category_orders(spark: SparkSession, root: str) -> DataFrame:
-    return views.approx_category_orders(order_fact(spark, root))
+    return views.approx_category_orders(_fact(spark, root, "product_category_name", *SALES))
 
 
 def _quote(value: str) -> str:
