@@ -5,9 +5,14 @@ values, and spaced JSON that writes missing values as a bare ``NaN`` and
 item numbers as floats (``1.0``), sometimes with long float prices. The
 decoder accepts both and checks the JSON *type* of every field, which plain
 ``from_json`` with a typed schema cannot do (it turns a number into text
-for a string field and keeps ``"NaN"`` as text). Each message is parsed
-once into a VARIANT; every field is then read with its JSON type in hand.
-All of it is built-in Spark expressions, so decoding stays in the JVM.
+for a string field and keeps ``"NaN"`` as text).
+
+Each message is parsed once into a VARIANT. ``field_nodes`` and
+``field_types`` then extract every known key and its JSON type as columns of
+their own, so the checks below read them instead of probing the message
+again; Catalyst keeps such shared, non-trivial columns in their own
+projection rather than recomputing them. All of it is built-in Spark
+expressions, so decoding stays in the JVM.
 """
 
 from __future__ import annotations
@@ -52,14 +57,38 @@ def parse_message(text: Column) -> Column:
     return F.when(whole & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
 
 
+def _node_name(field: str) -> str:
+    return f"_node_{field}"
+
+
+def _type_name(field: str) -> str:
+    return f"_type_{field}"
+
+
+def field_nodes(parsed: Column) -> list[Column]:
+    """One VARIANT column per known key (NULL when the key is missing)."""
+    return [F.variant_get(parsed, f"$.{f}", "variant").alias(_node_name(f))
+            for f in schemas.EVENT_FIELDS]
+
+
+def field_types() -> list[Column]:
+    """The JSON type of each key's node: NULL if missing, 'VOID' for null, else the type."""
+    return [F.schema_of_variant(F.col(_node_name(f))).alias(_type_name(f))
+            for f in schemas.EVENT_FIELDS]
+
+
+def helper_columns() -> list[str]:
+    return [_node_name(f) for f in schemas.EVENT_FIELDS] + \
+        [_type_name(f) for f in schemas.EVENT_FIELDS]
+
+
 class Field:
-    """One key of a parsed message: its JSON type and raw value."""
+    """One key of a parsed message, read from its node and type columns."""
 
-    def __init__(self, parsed: Column, name: str):
+    def __init__(self, name: str):
         self.name = name
-        self.node = F.variant_get(parsed, f"$.{name}", "variant")
-        # NULL when the key is missing, 'VOID' for JSON null, else the type.
-        self.type = F.schema_of_variant(self.node)
+        self.node = F.col(_node_name(name))
+        self.type = F.col(_type_name(name))
 
     def text(self) -> Column:
         return F.try_variant_get(self.node, "$", "string")
@@ -107,15 +136,15 @@ def _time(f: Field) -> Column:
     return F.when(f.is_string(), parse_wall_clock(f.text()))
 
 
-def decode_fields(parsed: Column) -> list[Column]:
-    """The 11 typed event fields of a parsed message, in event order.
+def decode_fields() -> list[Column]:
+    """The 11 typed event fields, in event order, from the node and type columns.
 
     Missing keys, JSON null, bare NaN, the string "NaN" and values of the
     wrong JSON type give NULL; unknown keys are ignored.
     """
     out = []
     for name in schemas.EVENT_FIELDS:
-        f = Field(parsed, name)
+        f = Field(name)
         if name in STRING_FIELDS:
             expr = _string(f)
         elif name in MONEY_FIELDS:
@@ -128,18 +157,24 @@ def decode_fields(parsed: Column) -> list[Column]:
     return out
 
 
-def bad_field(parsed: Column) -> Column:
+def has_order_id() -> Column:
+    """order_id is a string other than "NaN"."""
+    f = Field("order_id")
+    return F.coalesce(f.is_string() & (f.text() != "NaN"), F.lit(False))
+
+
+def bad_field() -> Column:
     """True when a known key other than order_id holds a value of the wrong kind.
 
     Text where a number is due, a timestamp not in 'yyyy-MM-dd HH:mm:ss',
     or an item number that is not whole. null and NaN are never bad, and
     neither are missing or unknown keys.
     """
-    checks = []
+    result = None
     for name in schemas.EVENT_FIELDS:
         if name == "order_id":
             continue
-        f = Field(parsed, name)
+        f = Field(name)
         if name in STRING_FIELDS:
             ok = f.is_string()
         elif name in MONEY_FIELDS:
@@ -149,11 +184,8 @@ def bad_field(parsed: Column) -> Column:
                 f.text().try_cast("timestamp_ntz").isNotNull()
         else:
             ok = _whole(f).isNotNull()
-        fine = f.is_absent() | f.is_nan() | F.coalesce(ok, F.lit(False))
-        checks.append(~fine)
-    result = checks[0]
-    for c in checks[1:]:
-        result = result | c
+        bad = ~(f.is_absent() | f.is_nan() | F.coalesce(ok, F.lit(False)))
+        result = bad if result is None else result | bad
     return result
 
 

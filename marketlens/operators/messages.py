@@ -16,8 +16,25 @@ from marketlens.schemas import EVENT_FIELDS
 PARSED = "_message"
 
 
-def _parsed(topic: DataFrame) -> DataFrame:
-    return topic.withColumn(PARSED, M.parse_message(M.message_text(F.col("value"))))
+def keep_where(df: DataFrame, condition: F.Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, tested after ``df``'s projections.
+
+    A plain filter on a decoded column is pushed below the projections that
+    decode it, with the decoding inlined into the filter, so every message
+    would be parsed twice. Exploding a one-or-zero-element array is a
+    generator, which the optimizer does not move, so the test reads the
+    already computed columns.
+    """
+    flag = "_keep"
+    marks = F.when(condition, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
+    return df.select("*", F.explode(marks).alias(flag)).drop(flag)
+
+
+def _typed(topic: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Topic rows with the parsed message, each key's node and its JSON type."""
+    parsed = topic.select(*keep, M.parse_message(M.message_text(F.col("value"))).alias(PARSED))
+    nodes = parsed.select(*keep, PARSED, *M.field_nodes(F.col(PARSED)))
+    return nodes.select("*", *M.field_types())
 
 
 def decode_events(topic: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -26,14 +43,13 @@ def decode_events(topic: DataFrame, keep: tuple[str, ...] = ("partition", "offse
     A message that is not one JSON object gives an event with all fields
     NULL; redelivered copies stay separate rows.
     """
-    parsed = _parsed(topic)
-    return parsed.select(*keep, *M.decode_fields(F.col(PARSED)))
+    return _typed(topic, keep).select(*keep, *M.decode_fields())
 
 
 def events_of(decoded: DataFrame, drop_broken: bool = False) -> DataFrame:
     """The event fields of decoded messages; ``drop_broken`` drops NULL order ids."""
     events = decoded.select(*EVENT_FIELDS)
-    return events.where(F.col("order_id").isNotNull()) if drop_broken else events
+    return keep_where(events, F.col("order_id").isNotNull()) if drop_broken else events
 
 
 def quarantine(topic: DataFrame) -> DataFrame:
@@ -43,17 +59,13 @@ def quarantine(topic: DataFrame) -> DataFrame:
     order_id missing, null, NaN or not a string; 'bad_field': another known
     key holds a value of the wrong kind. Good messages give no row.
     """
-    parsed = _parsed(topic)
-    msg = F.col(PARSED)
-    order_id = M.Field(msg, "order_id")
-    has_order_id = order_id.is_string() & (order_id.text() != "NaN")
-    reason = (F.when(msg.isNull(), F.lit("unparseable"))
-              .when(~F.coalesce(has_order_id, F.lit(False)), F.lit("no_order_id"))
-              .when(M.bad_field(msg), F.lit("bad_field")))
-    return (parsed.select("partition", "offset",
-                          M.message_text(F.col("value")).alias("raw"),
-                          reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    typed = _typed(topic, ("partition", "offset", "value"))
+    reason = (F.when(F.col(PARSED).isNull(), F.lit("unparseable"))
+              .when(~M.has_order_id(), F.lit("no_order_id"))
+              .when(M.bad_field(), F.lit("bad_field")))
+    flagged = typed.select("partition", "offset",
+                           M.message_text(F.col("value")).alias("raw"), reason.alias("reason"))
+    return keep_where(flagged, F.col("reason").isNotNull())
 
 
 def _first_copy() -> F.Column:
@@ -81,8 +93,8 @@ def late(topic: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
     """Messages published more than ``max_lag_seconds`` after their purchase."""
     decoded = decode_events(topic, keep=("partition", "offset", "timestamp"))
     lag = F.timestamp_diff("SECOND", F.col("order_purchase_timestamp"), F.col("timestamp"))
-    return (decoded.select("partition", "offset", "order_id", lag.alias("lag_seconds"))
-            .where(F.col("lag_seconds") > max_lag_seconds))
+    lagged = decoded.select("partition", "offset", "order_id", lag.alias("lag_seconds"))
+    return keep_where(lagged, F.col("lag_seconds") > max_lag_seconds)
 
 
 def per_publish_day(topic: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:

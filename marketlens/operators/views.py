@@ -258,53 +258,28 @@ def city_filter_values(fact: DataFrame) -> DataFrame:
 
 # ---- approximate counts ----------------------------------------------------
 
-# Relative standard deviation of the HyperLogLog++ sketches (1%). Spark's
-# sketch has no exact sparse mode, so two ids can share a register and a
-# group of a dozen ids can be off by more than 5%. Groups whose estimate is
-# below EXACT_BELOW are therefore counted exactly: only their rows take the
-# (group, id) deduplication shuffle, and a hot group is never among them.
-# Above the bound the sketch's error is far below 5%.
-APPROX_RSD = 0.01
-EXACT_BELOW = 2000
-
-
-def approx_distinct(df: DataFrame, keys: list[str], counts: dict[str, str],
-                    extra: tuple[Column, ...] = ()) -> DataFrame:
-    """Distinct counts per group: sketches for large groups, exact for small ones.
-
-    ``counts`` maps an output name to the column whose distinct non-NULL
-    values it counts; ``extra`` are further aggregates of the sketch pass.
-    """
-    estimates = df.groupBy(*keys).agg(
-        *[F.approx_count_distinct(col, APPROX_RSD).alias(name) for name, col in counts.items()],
-        *extra)
-    small_test = None
-    for name in counts:
-        cond = F.col(name) < EXACT_BELOW
-        small_test = cond if small_test is None else small_test | cond
-    small = estimates.where(small_test).select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-    on = [df[k].eqNullSafe(small[f"_k_{k}"]) for k in keys]
-    exact = (df.join(small, on, "left_semi").groupBy(*keys)
-             .agg(*[F.count_distinct(col).alias(f"_exact_{name}") for name, col in counts.items()])
-             .select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                     *[F.col(f"_exact_{name}") for name in counts]))
-    joined = estimates.join(exact, [estimates[k].eqNullSafe(exact[f"_k_{k}"]) for k in keys], "left")
-    other = [c for c in estimates.columns if c not in keys and c not in counts]
-    return joined.select(
-        *[estimates[k] for k in keys],
-        *[F.coalesce(F.col(f"_exact_{name}"), estimates[name]).cast("double").alias(name)
-          for name in counts],
-        *[estimates[c] for c in other])
+# Distinct counts by HyperLogLog sketches (Apache DataSketches, built into
+# Spark). With 2^14 buckets the relative standard error of large counts is
+# about 0.8%, so a 5% bound is six standard errors away; small groups are
+# kept as exact coupon lists inside the sketch, so they come out exact.
+# Sketches merge map-side, so no (group, id) pairs are shuffled.
+SKETCH_LG_K = 14
+
+
+def approx_distinct(column: str, alias: str) -> Column:
+    """Estimated number of distinct non-NULL values of ``column`` (0 when none)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_LG_K)).cast("double").alias(alias)
 
 
 def approx_daily_orders(fact: DataFrame) -> DataFrame:
-    return approx_distinct(fact, ["order_date"], {"orders_approx": "order_id"})
+    return fact.groupBy("order_date").agg(approx_distinct("order_id", "orders_approx"))
 
 
 def approx_city_distribution(fact: DataFrame) -> DataFrame:
-    return approx_distinct(fact, ["customer_city", "customer_state"],
-                           {"customers_approx": "customer_id", "sellers_approx": "seller_id"})
+    return fact.groupBy("customer_city", "customer_state").agg(
+        approx_distinct("customer_id", "customers_approx"),
+        approx_distinct("seller_id", "sellers_approx"))
 
 
 def approx_category_orders(fact: DataFrame) -> DataFrame:
-    return approx_distinct(fact, [CATEGORY], {"orders_approx": "order_id"}, (_revenue(),))
+    return fact.groupBy(CATEGORY).agg(approx_distinct("order_id", "orders_approx"), _revenue())
