@@ -126,3 +126,75 @@ def test_odd_messages(spark):
     reasons = {r.offset: r.reason for r in msg.quarantine(topic).collect()}
     assert reasons == {1: "bad_field", 2: "bad_field", 3: "bad_field", 4: "no_order_id",
                        5: "no_order_id", 6: "unparseable", 7: "unparseable", 8: "unparseable"}
+
+
+def py_reason(raw):
+    """The quarantine rule, written directly in Python."""
+    obj = _load(raw)
+    if obj is None:
+        return "unparseable"
+    oid = obj.get("order_id")
+    if not isinstance(oid, str) or oid == "NaN":
+        return "no_order_id"
+    for key in STRINGS[1:] + MONEY + TIMES + ["order_item_id"]:
+        v = obj.get(key)
+        if v is None or v is NAN or v == "NaN":
+            continue
+        if key in STRINGS:
+            ok = isinstance(v, str)
+        elif key in MONEY:
+            ok = _number(v)
+        elif key in TIMES:
+            ok = _time(v) is not None
+        else:
+            ok = _whole(v) is not None
+        if not ok:
+            return "bad_field"
+    return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_quarantine_matches_python(spark, data_dir, folder):
+    topic = Exports(spark, f"{data_dir}/{folder}").topic
+    got = {(r.partition, r.offset): (r.reason, r.raw) for r in msg.quarantine(topic).collect()}
+    want = {}
+    for r in topic.select("partition", "offset", "value").collect():
+        reason = py_reason(r.value)
+        if reason is not None:
+            want[(r.partition, r.offset)] = (reason, (r.value or b"").decode("utf-8"))
+    assert got == want
+    assert any(reason == "bad_field" for reason, _ in want.values()) or folder == "odd"
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_feed_health_matches_python(spark, data_dir, folder):
+    topic = Exports(spark, f"{data_dir}/{folder}").topic
+    rows = topic.select("partition", "offset", "timestamp", "value").collect()
+    decoded = {(r.partition, r.offset): py_decode(r.value) for r in rows}
+    # late messages: whole seconds of lag, truncated toward zero
+    want_late = {}
+    for r in rows:
+        bought = decoded[(r.partition, r.offset)]["order_purchase_timestamp"]
+        if bought is not None:
+            lag = int((r.timestamp - bought).total_seconds())
+            if lag > 3600:
+                want_late[(r.partition, r.offset)] = (decoded[(r.partition, r.offset)]["order_id"], lag)
+    got_late = {(r.partition, r.offset): (r.order_id, r.lag_seconds) for r in msg.late(topic).collect()}
+    assert got_late == want_late
+    # per publish day
+    by_value = {}
+    for r in rows:
+        by_value.setdefault(bytes(r.value or b""), []).append((r.timestamp, r.partition, r.offset))
+    later_copies = {c[1:] for copies in by_value.values() for c in sorted(copies)[1:]}
+    days = {}
+    for r in rows:
+        d = days.setdefault(r.timestamp.date(), [0, 0, 0, 0])
+        event = decoded[(r.partition, r.offset)]
+        d[0] += 1
+        d[1] += event["order_id"] is None
+        d[2] += (r.partition, r.offset) in later_copies
+        bought = event["order_purchase_timestamp"]
+        d[3] += bought is not None and (r.timestamp - bought).total_seconds() > 3600
+    got = {r.publish_date: [r.messages, r.broken, r.redelivered, r.late]
+           for r in msg.per_publish_day(topic).collect()}
+    assert got == days
