@@ -14,6 +14,19 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+WALL_CLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
+def parse_wall_clock(text: str | Column) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' text as a wall-clock timestamp_ntz, else NULL.
+
+    Parsed straight to timestamp_ntz, never through the session time zone,
+    so a time that a daylight-saving jump skips still reads as written.
+    """
+    t = _col(text)
+    return F.when(t.rlike(WALL_CLOCK_PATTERN), t.try_cast("timestamp_ntz"))
+
+
 def review_score_int(score: str | Column = "review_score") -> Column:
     """Score text as a whole number, or NULL.
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marketlens import schemas
+from marketlens.functions.columns import WALL_CLOCK_PATTERN, parse_wall_clock
 
 STRING_FIELDS = ["order_id", "customer_id", "order_status", "product_id", "seller_id"]
 MONEY_FIELDS = ["price", "freight_value"]
@@ -28,18 +29,12 @@ TIME_FIELDS = ["order_purchase_timestamp", "order_delivered_customer_date",
                "order_estimated_delivery_date"]
 ITEM_FIELD = "order_item_id"
 
-WALL_CLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 WHOLE_TEXT_PATTERN = r"^-?[0-9]+(\.0*)?$"
 NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
 # Exact intermediate type for numbers: wide enough for long float text.
 EXACT = "decimal(38,18)"
 
 
-def parse_wall_clock(text: Column) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' text as a wall-clock timestamp_ntz, else NULL."""
-    return F.when(text.rlike(WALL_CLOCK_PATTERN), text.try_cast("timestamp_ntz"))
-
-
 def message_text(value: Column) -> Column:
     """Message bytes as UTF-8 text."""
     return value.cast("string")
@@ -77,11 +72,6 @@ def field_types() -> list[Column]:
             for f in schemas.EVENT_FIELDS]
 
 
-def helper_columns() -> list[str]:
-    return [_node_name(f) for f in schemas.EVENT_FIELDS] + \
-        [_type_name(f) for f in schemas.EVENT_FIELDS]
-
-
 class Field:
     """One key of a parsed message, read from its node and type columns."""
 

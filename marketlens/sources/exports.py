@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens import schemas
+from marketlens.functions.columns import parse_wall_clock
 
 # CSV options that keep quoted line breaks, quotes and commas inside a
 # field (review comments carry all three). multiLine files are read whole
@@ -25,8 +26,8 @@ MULTILINE_TABLES = {"order_reviews"}
 def _convert(column: Column, source: T.DataType, target: T.DataType) -> Column:
     if source == target:
         return column
-    if isinstance(source, T.StringType) and isinstance(target, (T.TimestampNTZType, T.TimestampType)):
-        return F.try_to_timestamp(column, F.lit(schemas.TIMESTAMP_FORMAT)).cast(target)
+    if isinstance(source, T.StringType) and isinstance(target, T.TimestampNTZType):
+        return parse_wall_clock(column)
     return column.try_cast(target)
 
 
@@ -36,7 +37,13 @@ def conform(df: DataFrame, schema: T.StructType, positional: bool = False) -> Da
     cols = []
     for i, field in enumerate(schema.fields):
         name = df.columns[i] if positional else field.name
-        cols.append(_convert(F.col(f"`{name}`"), types[name], field.dataType).alias(field.name))
+        source = F.col(f"`{name}`")
+        if name == field.name and types[name] == field.dataType:
+            # No alias for a column kept as it is: a redundant alias gives the
+            # column a new identity that checkpoints do not carry over.
+            cols.append(source)
+        else:
+            cols.append(_convert(source, types[name], field.dataType).alias(field.name))
     return df.select(*cols)
 
 
