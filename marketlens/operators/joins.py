@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       bound: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The count is a separate, cheap job over a lookup table. Beyond the
-    bound the frame is returned unmarked and the planner chooses a
-    shuffled join, so the plan stays valid whatever the table grows to.
+    The rows are counted on ``bound`` when given: a frame with at least as
+    many rows as ``df`` (for example the stored table that ``df``
+    deduplicates), whose count Parquet answers from file footers alone.
+    Beyond the bound the frame is returned unmarked and the planner chooses
+    a shuffled join, so the plan stays valid whatever the table grows to.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    counted = df if bound is None else bound
+    return F.broadcast(df) if counted.limit(max_rows + 1).count() <= max_rows else df

@@ -28,7 +28,7 @@ def dictionary(category_names: DataFrame) -> DataFrame:
 
 def translate_products(products: DataFrame, category_names: DataFrame) -> DataFrame:
     """(product_id, product_category_name) with the category translated."""
-    lookup = broadcast_if_small(dictionary(category_names))
+    lookup = broadcast_if_small(dictionary(category_names), bound=category_names)
     return (products.select("product_id", "product_category_name")
             .join(lookup, products["product_category_name"] == lookup[SOURCE], "left")
             .select("product_id", F.col(TARGET).alias("product_category_name")))
@@ -36,7 +36,7 @@ def translate_products(products: DataFrame, category_names: DataFrame) -> DataFr
 
 def untranslated_categories(products: DataFrame, category_names: DataFrame) -> DataFrame:
     """Category names used by products that the dictionary cannot translate."""
-    lookup = broadcast_if_small(dictionary(category_names).select(SOURCE))
+    lookup = broadcast_if_small(dictionary(category_names).select(SOURCE), bound=category_names)
     used = products.where(F.col("product_category_name").isNotNull())
     return (used.join(lookup, used["product_category_name"] == lookup[SOURCE], "left_anti")
             .groupBy("product_category_name")

@@ -17,9 +17,11 @@ from marketlens import schemas
 from marketlens.functions.columns import parse_wall_clock
 
 # CSV options that keep quoted line breaks, quotes and commas inside a
-# field (review comments carry all three). multiLine files are read whole
-# by one task each, so the option is only switched on where needed.
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "mode": "PERMISSIVE"}
+# field (review comments carry all three) and keep blanks around values
+# (text compares byte for byte). multiLine files are read whole by one task
+# each, so that option is only switched on where needed.
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "mode": "PERMISSIVE",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 MULTILINE_TABLES = {"order_reviews"}
 
 

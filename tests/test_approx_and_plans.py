@@ -57,3 +57,55 @@ def test_selection_reaches_the_scan(spark, data_dir):
     plan = _plan(chosen)
     assert "PushedFilters" in plan and "customer_state" in plan.split("PushedFilters")[1]
     assert "ReadSchema: struct<order_id:string,customer_city:string,customer_state:string>" in plan
+
+
+def _made_up_events(spark, n):
+    # Made-up events: one seller ("s_hot") holds a third of all lines.
+    return spark.range(n).select(
+        F.concat(F.lit("o"), F.col("id").cast("string")).alias("order_id"),
+        F.concat(F.lit("c"), (F.col("id") % 1000).cast("string")).alias("customer_id"),
+        F.lit("delivered").alias("order_status"), F.lit("1").alias("order_item_id"),
+        F.concat(F.lit("p"), (F.col("id") % 500).cast("string")).alias("product_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("s_hot"))
+        .otherwise(F.concat(F.lit("s"), (F.col("id") % 300).cast("string"))).alias("seller_id"),
+        F.lit(1).cast("decimal(12,2)").alias("price"), F.lit(1).cast("decimal(12,2)").alias("freight_value"),
+        F.lit(None).cast("timestamp_ntz").alias("order_purchase_timestamp"),
+        F.lit(None).cast("timestamp_ntz").alias("order_delivered_customer_date"),
+        F.lit(None).cast("timestamp_ntz").alias("order_estimated_delivery_date"))
+
+
+def test_hot_seller_join_is_split(spark):
+    from marketlens.operators.enrich import SideTables, enrich_events
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        n = 30000
+        sellers = spark.createDataFrame(
+            [(f"s{i}", "town", "AA") for i in range(300)] + [("s_hot", "city", "BB")],
+            "seller_id string, seller_city string, seller_state string")
+        empty = spark.createDataFrame([], "k string")
+        sides = SideTables(customers=empty.selectExpr("k AS customer_id", "k AS customer_city", "k AS customer_state"),
+                           products=empty.selectExpr("k AS product_id", "k AS product_category_name"),
+                           sellers=sellers,
+                           reviews=empty.selectExpr("k AS order_id", "CAST(k AS INT) AS review_score"))
+        fact = enrich_events(_made_up_events(spark, n), sides, ["order_id", "seller_state"])
+        got = fact.collect()
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin(skew=true)" in plan
+        assert len(got) == n and sum(r.seller_state == "BB" for r in got) == n // 3
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -81,3 +81,31 @@ def test_database_round_trip(spark, data_dir, scratch):
     assert rows(back.collect()) == rows(fact.collect())
     append_rows(fact, target)
     assert read_table(spark, target).count() == 2 * fact.count()
+
+
+def test_csv_exports_read_like_parquet(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    parquet = Exports(spark, root)
+    for name in schemas.TABLES:
+        if name == "event_messages":
+            continue
+        df = parquet.table(name)
+        (df.select([F.date_format(c, "yyyy-MM-dd HH:mm:ss").alias(c)
+                    if dict(df.dtypes)[c] == "timestamp_ntz" else F.col(c).cast("string").alias(c)
+                    for c in df.columns])
+         .write.option("header", "true").option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+         .csv(f"{scratch}/{name}.csv"))
+    csv = Exports(spark, scratch, fmt="csv")
+
+    def blank_as_null(rs):
+        # CSV cannot tell an empty text from a missing one.
+        return rows([tuple(None if v == "" else v for v in r) for r in rs])
+
+    for name in schemas.TABLES:
+        if name == "event_messages":
+            continue
+        assert blank_as_null(csv.table(name).collect()) == \
+            blank_as_null(parquet.table(name).collect()), name
+    assert rows(order_fact(spark, scratch, fmt="csv").collect()) == \
+        rows(order_fact(spark, root).collect())
