@@ -13,7 +13,7 @@ join: an unmatched or NULL key keeps its row with NULL joined fields.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +23,29 @@ from marketlens.operators.translate import translate_products
 from marketlens.schemas import FACT_COLUMNS
 
 
-@dataclass
 class SideTables:
-    """The lookup sides of the enrichment, reduced to the columns it needs."""
+    """The lookup sides of the enrichment, reduced to the columns it needs.
 
-    customers: DataFrame   # customer_id, customer_city, customer_state
-    products: DataFrame    # product_id, product_category_name (translated)
-    sellers: DataFrame     # seller_id, seller_city, seller_state
-    reviews: DataFrame     # order_id, review_score (int)
+    customers: customer_id, customer_city, customer_state
+    products:  product_id, product_category_name (translated)
+    sellers:   seller_id, seller_city, seller_state
+    reviews:   order_id, review_score (int)
+
+    ``products`` may be given as a function that builds the frame; it runs
+    only when a fact actually needs the category, because building it checks
+    the dictionary's size with a small job.
+    """
+
+    def __init__(self, customers: DataFrame, products: DataFrame | Callable[[], DataFrame],
+                 sellers: DataFrame, reviews: DataFrame):
+        self.customers, self.sellers, self.reviews = customers, sellers, reviews
+        self._products = products
+
+    @property
+    def products(self) -> DataFrame:
+        if callable(self._products):
+            self._products = self._products()
+        return self._products
 
     @classmethod
     def from_exports(cls, customers: DataFrame, products: DataFrame,
@@ -38,21 +53,11 @@ class SideTables:
                      reviews: DataFrame) -> "SideTables":
         return cls(
             customers=customers.select("customer_id", "customer_city", "customer_state"),
-            products=translate_products(products, category_names),
+            products=lambda: translate_products(products, category_names),
             sellers=sellers.select("seller_id", "seller_city", "seller_state"),
             reviews=clean_reviews(reviews).select("order_id", "review_score"),
         )
 
-    def persist(self) -> "SideTables":
-        """Keep the side tables cached for a long-running stream."""
-        for df in (self.customers, self.products, self.sellers, self.reviews):
-            df.persist()
-        return self
-
-    def unpersist(self) -> None:
-        for df in (self.customers, self.products, self.sellers, self.reviews):
-            df.unpersist()
-
 
 def clean_reviews(reviews: DataFrame) -> DataFrame:
     """review_id, order_id and the score as a whole number or NULL."""
