@@ -48,7 +48,10 @@ def order_date(purchase: str | Column = "order_purchase_timestamp") -> Column:
 
 
 def total_price(price: str | Column = "price", freight: str | Column = "freight_value") -> Column:
-    """Price plus freight; NULL when either is NULL. decimal(12,2) + decimal(12,2) -> decimal(13,2)."""
+    """Price plus freight; NULL when either is NULL.
+
+    decimal(12,2) + decimal(12,2) gives decimal(13,2), exact to the cent.
+    """
     return _col(price) + _col(freight)
 
 

@@ -107,7 +107,8 @@ def per_publish_day(topic: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
     day's messages.
     """
     decoded = decode_events(topic, keep=("timestamp",))
-    lag_micros = F.timestamp_diff("MICROSECOND", F.col("order_purchase_timestamp"), F.col("timestamp"))
+    lag_micros = F.timestamp_diff("MICROSECOND", F.col("order_purchase_timestamp"),
+                                  F.col("timestamp"))
     daily = decoded.groupBy(F.to_date("timestamp").alias("publish_date")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("order_id").isNull(), 1)).alias("broken"),

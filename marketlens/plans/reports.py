@@ -75,7 +75,8 @@ FROM timed GROUP BY product_category_name""", DELIVERY_CTE)
 
 
 def review_score_by_delivery_days(spark: SparkSession, root: str) -> DataFrame:
-    return views.review_score_by_delivery_days(_fact(spark, root, *DELIVERY, "review_score", "order_id"))
+    fact = _fact(spark, root, *DELIVERY, "review_score", "order_id")
+    return views.review_score_by_delivery_days(fact)
 
 
 REVIEW_SCORE_BY_DELIVERY_DAYS_SQL = _sql("""
@@ -85,7 +86,8 @@ FROM timed GROUP BY delivery_days""", DELIVERY_CTE)
 
 
 def late_delivery_share_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return views.late_delivery_share_by_state(_fact(spark, root, "customer_state", *DELIVERY_DATES, "order_id"))
+    fact = _fact(spark, root, "customer_state", *DELIVERY_DATES, "order_id")
+    return views.late_delivery_share_by_state(fact)
 
 
 LATE_DELIVERY_SHARE_BY_STATE_SQL = _sql("""
@@ -112,7 +114,8 @@ DAILY_ORDERS_SQL = _sql(
 
 
 def daily_orders_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return views.daily_orders_by_state(_fact(spark, root, "customer_state", "order_date", "order_id"))
+    fact = _fact(spark, root, "customer_state", "order_date", "order_id")
+    return views.daily_orders_by_state(fact)
 
 
 DAILY_ORDERS_BY_STATE_SQL = _sql("""
@@ -143,7 +146,8 @@ FROM fact GROUP BY 1""")
 
 
 def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return views.monthly_category_revenue(_fact(spark, root, "order_date", "product_category_name", *SALES))
+    fact = _fact(spark, root, "order_date", "product_category_name", *SALES)
+    return views.monthly_category_revenue(fact)
 
 
 MONTHLY_CATEGORY_REVENUE_SQL = _sql("""
@@ -188,7 +192,8 @@ WHERE p.latitude IS NOT NULL AND p.longitude IS NOT NULL""")
 
 
 def customers_per_state(spark: SparkSession, root: str) -> DataFrame:
-    return views.customers_per_state(_fact(spark, root, "customer_state", "customer_id", "seller_id"))
+    fact = _fact(spark, root, "customer_state", "customer_id", "seller_id")
+    return views.customers_per_state(fact)
 
 
 CUSTOMERS_PER_STATE_SQL = _sql("""
@@ -230,7 +235,8 @@ FROM fact GROUP BY product_category_name""")
 
 
 def category_summary_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return views.category_summary_by_state(_fact(spark, root, "customer_state", "product_category_name", *SALES))
+    fact = _fact(spark, root, "customer_state", "product_category_name", *SALES)
+    return views.category_summary_by_state(fact)
 
 
 CATEGORY_SUMMARY_BY_STATE_SQL = _sql("""
@@ -264,7 +270,8 @@ TOP_CATEGORIES_SQL = top_categories_sql()
 def top_categories_in_states(spark: SparkSession, root: str,
                              states: Iterable[str] | None = None, n: int = 10) -> DataFrame:
     """Top categories among customers of ``states``: filter first, then rank."""
-    return views.top_categories(filters.filter_by_state(_fact(spark, root, "customer_state", "product_category_name", *SALES), states), n)
+    fact = _fact(spark, root, "customer_state", "product_category_name", *SALES)
+    return views.top_categories(filters.filter_by_state(fact, states), n)
 
 
 TOP_CATEGORIES_IN_STATES_SQL = top_categories_sql()
@@ -295,7 +302,8 @@ QUALIFY rank <= {int(n)}""")
 
 
 def best_rated_categories(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return views.best_rated_categories(_fact(spark, root, "product_category_name", "review_score"), n)
+    fact = _fact(spark, root, "product_category_name", "review_score")
+    return views.best_rated_categories(fact, n)
 
 
 BEST_RATED_CATEGORIES_SQL = rated_categories_sql(best=True)
@@ -304,14 +312,16 @@ BEST_RATED_CATEGORIES_SQL = rated_categories_sql(best=True)
 def best_rated_categories_in_states(spark: SparkSession, root: str,
                                     states: Iterable[str] | None = None,
                                     n: int = 10) -> DataFrame:
-    return views.best_rated_categories(filters.filter_by_state(_fact(spark, root, "customer_state", "product_category_name", "review_score"), states), n)
+    fact = _fact(spark, root, "customer_state", "product_category_name", "review_score")
+    return views.best_rated_categories(filters.filter_by_state(fact, states), n)
 
 
 BEST_RATED_CATEGORIES_IN_STATES_SQL = rated_categories_sql(best=True)
 
 
 def worst_rated_categories(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return views.worst_rated_categories(_fact(spark, root, "product_category_name", "review_score"), n)
+    fact = _fact(spark, root, "product_category_name", "review_score")
+    return views.worst_rated_categories(fact, n)
 
 
 WORST_RATED_CATEGORIES_SQL = rated_categories_sql(best=False)
@@ -348,7 +358,8 @@ FROM (SELECT review_score, count(DISTINCT order_id) AS orders FROM reviewed GROU
 
 
 def review_distribution_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return views.review_distribution_by_state(_fact(spark, root, "customer_state", "review_score", "order_id"))
+    fact = _fact(spark, root, "customer_state", "review_score", "order_id")
+    return views.review_distribution_by_state(fact)
 
 
 REVIEW_DISTRIBUTION_BY_STATE_SQL = _sql("""
