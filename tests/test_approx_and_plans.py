@@ -45,9 +45,11 @@ def test_enrichment_runs_without_python(spark, data_dir):
 
 
 def test_top_k_is_bounded(spark, data_dir):
-    plan = reports.top_categories(spark, f"{data_dir}/sf0.01")._jdf.queryExecution() \
-        .optimizedPlan().toString()
-    assert "Limit" in plan
+    ranked = reports.top_categories(spark, f"{data_dir}/sf0.01")
+    ranked.collect()
+    plan = _plan(ranked)
+    # Each task keeps its best n rows; only those n rows are numbered.
+    assert "TakeOrderedAndProject(limit=10" in plan
 
 
 def test_selection_reaches_the_scan(spark, data_dir):

@@ -153,3 +153,13 @@ def test_unmatched_keys(spark, root):
 def test_untranslated(spark, root):
     assert as_dict(quality.untranslated_categories(spark, root), "product_category_name", "products") == \
         {"outros": 1}
+
+
+def test_collated_city_filter(spark):
+    # Made-up rows with spelling variants of one city.
+    fact = spark.createDataFrame(
+        [("Riverton", "AA"), ("riverton", "AA"), ("rivertón", "AA"), (" riverton", "AA"), (None, "AA")],
+        "customer_city string, customer_state string")
+    assert filters.filter_by_city(fact, ["riverton"]).count() == 1
+    assert filters.filter_by_city(fact, ["riverton"], collation="UNICODE_CI_AI").count() == 3
+    assert filters.filter_by_state(fact, ["aa"], collation="UTF8_LCASE").count() == 5
