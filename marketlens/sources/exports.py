@@ -62,11 +62,22 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet",
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+POSITIONAL_TABLES = {"category_names"}
+
+
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read export ``name`` (a key of ``schemas.TABLES``) from ``path``."""
+    """Read export ``name`` (a key of ``schemas.TABLES``) from ``path``.
+
+    Parquet exports are read with their declared schema, matched by column
+    name: no file footer is opened to infer it while the query is built, a
+    missing column reads as NULL and extra columns are never read.
+    """
     schema = schemas.TABLES[name]
+    positional = name in POSITIONAL_TABLES
+    if fmt == "parquet" and not positional:
+        return spark.read.schema(schema).parquet(path)
     raw = read_raw(spark, path, fmt, multiline=name in MULTILINE_TABLES)
-    return conform(raw, schema, positional=(name == "category_names"))
+    return conform(raw, schema, positional=positional)
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
