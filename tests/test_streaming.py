@@ -131,3 +131,20 @@ def test_refreshed_views_follow_sink(spark, data_dir):
         "rank", "product_category_name", "order_lines", "revenue")
     assert rows(top.collect()) == rows(views.top_categories(fact).collect())
     assert frame.select("view").distinct().count() == 8
+
+
+def test_stream_from_any_source(spark, data_dir, scratch, batch_fact):
+    root = f"{data_dir}/sf0.01"
+    landing = f"{scratch}/landing"
+    _land(spark, root, landing, [[0, 1, 2], [3, 4, 5], [6, 7]])
+    source = read_file_stream(spark, f"{landing}/*", max_files_per_trigger=1)
+    got = streams.stream_order_fact(spark, root, source=source, interval="1 second")
+    assert rows(got.collect()) == batch_fact
+
+
+def test_mysql_target_keeps_text_columns_indexable():
+    from marketlens.sinks.jdbc import mysql_target
+    target = mysql_target("db.internal.example", "shop", user="app", password="made-up")
+    assert target.url == "jdbc:mysql://db.internal.example:3306/shop"
+    assert "order_id VARCHAR(255)" in target.column_types
+    assert "review_score" not in target.column_types
