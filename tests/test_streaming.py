@@ -144,6 +144,7 @@ def test_stream_from_any_source(spark, data_dir, scratch, batch_fact):
 
 def test_mysql_target_keeps_text_columns_indexable():
     from marketlens.sinks.jdbc import mysql_target
+    # Host, user and password are made up for the test; nothing connects.
     target = mysql_target("db.internal.example", "shop", user="app", password="made-up")
     assert target.url == "jdbc:mysql://db.internal.example:3306/shop"
     assert "order_id VARCHAR(255)" in target.column_types
