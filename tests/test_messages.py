@@ -53,7 +53,7 @@ def _whole(v):
 
 
 def py_decode(raw):
-    """The contract of the decoder, written directly in Python."""
+    """The decoding rules, written directly in Python."""
     obj = _load(raw)
     if obj is None:
         return dict.fromkeys(STRINGS + MONEY + TIMES + ["order_item_id"])
