@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.config import new_run_dir
 from marketlens.operators.enrich import SideTables, enrich_events
 from marketlens.operators.events import order_events
-from marketlens.sinks.parquet import write_parquet
+from marketlens.sinks.parquet import read_fact, write_fact
 from marketlens.sources.exports import Exports
 
 
@@ -38,11 +38,13 @@ def order_fact_from_files(spark: SparkSession, root: str, out: str | None = None
                           fmt: str = "parquet") -> DataFrame:
     """Build the fact from the exports, store it as Parquet and read it back.
 
-    ``out`` defaults to a fresh folder below the session's checkpoint folder.
+    The stored fact is split into folders by customer state (see
+    ``sinks.parquet.write_fact``). ``out`` defaults to a fresh folder below
+    the session's checkpoint folder.
     """
     out = out or new_run_dir(spark, "order_fact")
-    write_parquet(order_fact(spark, root, fmt), out)
-    return spark.read.parquet(out)
+    write_fact(order_fact(spark, root, fmt), out)
+    return read_fact(spark, out)
 
 
 # Reference SQL of the fact (DuckDB dialect), over tables registered under

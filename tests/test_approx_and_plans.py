@@ -57,8 +57,11 @@ def test_selection_reaches_the_scan(spark, data_dir):
     from marketlens.operators.filters import apply_selection
     chosen = apply_selection(stored, ["x"], ["BO"]).select("order_id")
     plan = _plan(chosen)
-    assert "PushedFilters" in plan and "customer_state" in plan.split("PushedFilters")[1]
-    assert "ReadSchema: struct<order_id:string,customer_city:string,customer_state:string>" in plan
+    # The state selection prunes folders; the city selection reaches the reader.
+    assert "PartitionFilters: [isnotnull(customer_state" in plan and "(customer_state" in plan
+    assert "= BO)" in plan.split("PartitionFilters")[1].split("]")[0]
+    assert "PushedFilters: [IsNotNull(customer_city), EqualTo(customer_city,x)]" in plan
+    assert "ReadSchema: struct<order_id:string,customer_city:string>" in plan
 
 
 def _made_up_events(spark, n):

@@ -163,3 +163,19 @@ def test_collated_city_filter(spark):
     assert filters.filter_by_city(fact, ["riverton"]).count() == 1
     assert filters.filter_by_city(fact, ["riverton"], collation="UNICODE_CI_AI").count() == 3
     assert filters.filter_by_state(fact, ["aa"], collation="UTF8_LCASE").count() == 5
+
+
+def test_dashboard_selection_paths_agree(spark, root):
+    from marketlens.plans import dashboard
+    stored = fact_plan.order_fact_from_files(spark, root)
+    assert stored.columns == [f.name for f in fixtures.schemas.FACT.fields]
+    import os
+    folders = sorted(os.listdir(stored.inputFiles()[0].rsplit("/", 2)[0].replace("file:", "")))
+    assert "customer_state=AA" in folders
+    path = stored.inputFiles()[0].rsplit("/", 2)[0].replace("file:", "")
+    built = dashboard.dashboard_views_for_selection(spark, root, states=["AA"])
+    read = dashboard.dashboard_views_for_selection(spark, root, states=["AA"], fact_path=path)
+    from tests.helpers import rows
+    assert rows(built.collect()) == rows(read.collect())
+    top = built.where("view = 'popular_categories'").collect()
+    assert [(r["rank"], r.product_category_name, r.order_lines) for r in top] == [(1, "books", 4)]

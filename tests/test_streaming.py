@@ -9,6 +9,7 @@ from marketlens.operators import views
 from marketlens.plans import messages, streams
 from marketlens.plans.fact import side_tables
 from marketlens.sinks.jdbc import derby_target, read_table, reset_fact_table
+from marketlens.sinks.parquet import read_fact
 from marketlens.sources.exports import Exports
 from marketlens.sources.topic import read_file_stream
 from marketlens.streaming import fact_stream as fs
@@ -44,7 +45,7 @@ def test_restart_and_replay(spark, data_dir, scratch, batch_fact):
     _land(spark, root, landing, [[0, 1], [2, 3], [4]])
     first = _run(spark, root, landing, sink, ck)
     assert first.lastProgress is not None
-    partial = spark.read.parquet(sink).count()
+    partial = read_fact(spark, sink).count()
     assert 0 < partial < len(batch_fact)
     # More messages arrive while the job is stopped; the next run resumes.
     topic = Exports(spark, root).topic
@@ -52,7 +53,7 @@ def test_restart_and_replay(spark, data_dir, scratch, batch_fact):
         (topic.where(F.col("partition").isin(group)).coalesce(1)
          .write.mode("overwrite").parquet(f"{landing}/part={i}"))
     _run(spark, root, landing, sink, ck)
-    assert rows(spark.read.parquet(sink).collect()) == batch_fact
+    assert rows(read_fact(spark, sink).collect()) == batch_fact
     # Forget that the last micro-batch was committed: it is replayed on
     # restart, and the sink's own log keeps it from adding rows.
     commits = sorted(int(n) for n in os.listdir(f"{ck}/commits") if n.isdigit())
@@ -60,10 +61,10 @@ def test_restart_and_replay(spark, data_dir, scratch, batch_fact):
     if os.path.exists(f"{ck}/commits/.{commits[-1]}.crc"):
         os.remove(f"{ck}/commits/.{commits[-1]}.crc")
     _run(spark, root, landing, sink, ck)
-    assert rows(spark.read.parquet(sink).collect()) == batch_fact
+    assert rows(read_fact(spark, sink).collect()) == batch_fact
     # A run with nothing new adds nothing.
     _run(spark, root, landing, sink, ck)
-    assert rows(spark.read.parquet(sink).collect()) == batch_fact
+    assert rows(read_fact(spark, sink).collect()) == batch_fact
 
 
 def test_catch_up_runs_never_double(spark, data_dir, scratch, batch_fact):
