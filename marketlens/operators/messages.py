@@ -113,7 +113,11 @@ def per_publish_day(topic: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("order_id").isNull(), 1)).alias("broken"),
         F.count(F.when(lag_micros > max_lag_seconds * 1_000_000, 1)).alias("late"))
-    firsts = (topic.groupBy("value").agg(_first_copy().alias("first"))
+    # Copies are found by a SHA-256 digest of the value: equal digests mean
+    # equal bytes (a collision is far less likely than a hardware error), and
+    # the shuffle carries 32 bytes per message instead of the whole body.
+    firsts = (topic.groupBy(F.unhex(F.sha2(F.col("value"), 256)).alias("_digest"))
+              .agg(_first_copy().alias("first"))
               .groupBy(F.to_date("first.timestamp").alias("publish_date"))
               .agg(F.count(F.lit(1)).alias("first_copies")))
     return (daily.join(firsts, "publish_date", "left")

@@ -76,13 +76,26 @@ def orphan_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lines.join(known, "order_id", "left_anti").select(*lines.columns)
 
 
+def row_digest(df: DataFrame) -> F.Column:
+    """SHA-256 of a row's JSON form: equal exactly when the rows are equal.
+
+    The JSON keeps every column, NULLs included (written as null, unlike an
+    empty text), so two rows share a digest only if all their values match.
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
+                                    {"ignoreNullFields": "false"}), 256))
+
+
 def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:
     """Total, distinct and repeated rows of one table (NULLs equal to each other).
 
-    Identical rows are first collapsed on the map side, so a row repeated
-    many times costs one partial count per task, not a hot group.
+    Rows are compared through their digest, so the shuffle carries 32 bytes
+    per row rather than whole rows (review comments run to thousands of
+    characters). Identical rows are first collapsed on the map side, so a
+    row repeated many times costs one partial count per task, not a hot
+    group.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    groups = df.groupBy(row_digest(df).alias("_digest")).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(F.sum("_n").alias("total_rows"),
                       F.count(F.lit(1)).alias("distinct_rows")).select(
         F.lit(table_name).alias("table_name"),
