@@ -283,3 +283,48 @@ def approx_city_distribution(fact: DataFrame) -> DataFrame:
 
 def approx_category_orders(fact: DataFrame) -> DataFrame:
     return fact.groupBy(CATEGORY).agg(approx_distinct("order_id", "orders_approx"), _revenue())
+
+
+# ---- further reports ---------------------------------------------------------
+
+def seller_delivery_performance(fact: DataFrame) -> DataFrame:
+    """Per seller: delivered orders, late ones, their share and mean delivery days.
+
+    An order counts for every seller who shipped a line of it; delivery days
+    are averaged over fact rows, like the dashboard's delivery tile.
+    """
+    delivered = F.col("order_delivered_customer_date").isNotNull()
+    agg = with_delivery_days(fact).where(F.col("seller_id").isNotNull()).groupBy(
+        "seller_id", "seller_state").agg(
+        F.count_distinct(F.when(delivered, F.col("order_id"))).alias("delivered_orders"),
+        F.count_distinct(F.when(C.is_late(), F.col("order_id"))).alias("late_orders"),
+        F.avg("delivery_days").cast("double").alias("avg_delivery_days"))
+    return agg.withColumn(
+        "late_share",
+        F.when(F.col("delivered_orders") > 0,
+               F.col("late_orders") / F.col("delivered_orders")).cast("double"))
+
+
+def category_review_trend(fact: DataFrame) -> DataFrame:
+    """Mean review score and reviewed orders per category and purchase month."""
+    return (fact.where(F.col("review_score").isNotNull())
+            .groupBy(C.month_start("order_date").alias("month"), CATEGORY)
+            .agg(F.avg("review_score").cast("double").alias("avg_review_score"),
+                 F.count_distinct("order_id").alias("orders")))
+
+
+def repeat_customers_per_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """People (customer_unique_id) per state, and those with more than one order.
+
+    Orders are matched to customers by customer_id; a person counts in the
+    state of each profile they ordered under. Orders of unknown customers
+    are left out.
+    """
+    per_person = (orders.select("order_id", "customer_id")
+                  .join(customers.select("customer_id", "customer_unique_id", "customer_state"),
+                        "customer_id", "inner")
+                  .groupBy("customer_state", "customer_unique_id")
+                  .agg(F.count_distinct("order_id").alias("_orders")))
+    return per_person.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(F.when(F.col("_orders") > 1, 1)).alias("repeat_customers"))

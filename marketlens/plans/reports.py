@@ -430,3 +430,51 @@ def approx_category_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def _quote(value: str) -> str:
     return "'" + str(value).replace("'", "''") + "'"
+
+
+# ---- further reports ---------------------------------------------------------
+
+def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Late deliveries and delivery time per seller, to spot slow shippers."""
+    fact = _fact(spark, root, "seller_id", "seller_state", "order_id", *DELIVERY,
+                 "order_estimated_delivery_date")
+    return views.seller_delivery_performance(fact)
+
+
+SELLER_DELIVERY_PERFORMANCE_SQL = _sql("""
+SELECT seller_id, seller_state, delivered_orders, late_orders, avg_delivery_days,
+       CASE WHEN delivered_orders > 0 THEN CAST(late_orders AS DOUBLE) / delivered_orders END AS late_share
+FROM (
+  SELECT seller_id, seller_state,
+         count(DISTINCT CASE WHEN order_delivered_customer_date IS NOT NULL THEN order_id END) AS delivered_orders,
+         count(DISTINCT CASE WHEN CAST(order_delivered_customer_date AS DATE)
+                                  > CAST(order_estimated_delivery_date AS DATE) THEN order_id END) AS late_orders,
+         CAST(avg(delivery_days) AS DOUBLE) AS avg_delivery_days
+  FROM timed WHERE seller_id IS NOT NULL GROUP BY seller_id, seller_state
+) t""", DELIVERY_CTE)
+
+
+def category_review_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Mean review score per category and purchase month, to follow ratings over time."""
+    fact = _fact(spark, root, "order_date", "product_category_name", "review_score", "order_id")
+    return views.category_review_trend(fact)
+
+
+CATEGORY_REVIEW_TREND_SQL = _sql("""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, product_category_name,
+       CAST(avg(review_score) AS DOUBLE) AS avg_review_score, count(DISTINCT order_id) AS orders
+FROM fact WHERE review_score IS NOT NULL GROUP BY 1, 2""")
+
+
+def repeat_customers_per_state(spark: SparkSession, root: str) -> DataFrame:
+    """People per customer state and how many of them ordered more than once."""
+    ex = Exports(spark, root)
+    return views.repeat_customers_per_state(ex.orders, ex.customers)
+
+
+REPEAT_CUSTOMERS_PER_STATE_SQL = """
+SELECT customer_state, count(*) AS customers, count(*) FILTER (WHERE orders > 1) AS repeat_customers
+FROM (SELECT c.customer_state, c.customer_unique_id, count(DISTINCT o.order_id) AS orders
+      FROM shop_orders o JOIN customer_profiles c ON o.customer_id = c.customer_id
+      GROUP BY c.customer_state, c.customer_unique_id) t
+GROUP BY customer_state"""

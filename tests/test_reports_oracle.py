@@ -37,6 +37,11 @@ CASES = {
     "state_filter_values": (reports.state_filter_values, reports.STATE_FILTER_VALUES_SQL),
     "city_filter_values": (reports.city_filter_values, reports.CITY_FILTER_VALUES_SQL),
     "redelivered_messages": (messages.redelivered_messages, messages.REDELIVERED_MESSAGES_SQL),
+    "seller_delivery_performance": (reports.seller_delivery_performance,
+                                    reports.SELLER_DELIVERY_PERFORMANCE_SQL),
+    "category_review_trend": (reports.category_review_trend, reports.CATEGORY_REVIEW_TREND_SQL),
+    "repeat_customers_per_state": (reports.repeat_customers_per_state,
+                                   reports.REPEAT_CUSTOMERS_PER_STATE_SQL),
     "unmatched_keys_report": (quality.unmatched_keys_report, quality.UNMATCHED_KEYS_REPORT_SQL),
     "untranslated_categories": (quality.untranslated_categories, quality.UNTRANSLATED_CATEGORIES_SQL),
     "multi_review_orders": (quality.multi_review_orders, quality.MULTI_REVIEW_ORDERS_SQL),
