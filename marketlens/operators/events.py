@@ -27,16 +27,28 @@ def order_events(orders: DataFrame, lines: DataFrame) -> DataFrame:
             .select(*EVENT_FIELDS))
 
 
+# Row ids given at the scans of the exports. A file scan reads its splits in
+# the same order on every attempt, so these ids are stable under task
+# retries, and they tell apart even identical repeated rows.
+ORDER_ROW, LINE_ROW = "_order_row", "_line_row"
+
+
 def publish_events(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Events as published: the item number stays an integer for the JSON body."""
+    """Events as published, with scan-time row ids of their order and line.
+
+    The item number stays an integer for the JSON body; ``_order_row`` and
+    ``_line_row`` make a stable, unique tie-breaker for ordering events.
+    """
     line_part = lines.select("order_id", "order_item_id", "product_id", "seller_id",
-                             "price", "freight_value")
-    return (orders.select(*ORDER_FIELDS)
-            .join(line_part, "order_id", "left")
-            .select(*EVENT_FIELDS))
+                             "price", "freight_value",
+                             F.monotonically_increasing_id().alias(LINE_ROW))
+    order_part = orders.select(*ORDER_FIELDS, F.monotonically_increasing_id().alias(ORDER_ROW))
+    return (order_part.join(line_part, "order_id", "left")
+            .select(*EVENT_FIELDS, ORDER_ROW, LINE_ROW))
 
 
-def number_rows(df: DataFrame, *order: str, partitions: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, *order: str, tiebreak: tuple[str, ...] = (),
+                partitions: int | None = None) -> DataFrame:
     """Add ``position`` numbering the rows 1..N in ``order``.
 
     A global row_number would pull every row into one task. Instead the
@@ -44,19 +56,19 @@ def number_rows(df: DataFrame, *order: str, partitions: int | None = None) -> Da
     sort), tagged with an id that grows within each partition, and the
     lineage is cut with a reliable checkpoint so the ids cannot change on
     recomputation. Per-partition row counts (one row per partition, a
-    bounded table) give each partition its starting position. A
-    per-input-row sequence number ends the sort key, so even a single hot
-    sort value is split across range partitions.
+    bounded table) give each partition its starting position.
+
+    ``tiebreak`` columns end the sort key. When they are unique per row (as
+    the scan-time ids of ``publish_events`` are), the sort key is unique, so
+    even one hot ``order`` value, or a third of all rows being identical
+    copies, is split across range partitions.
     """
-    seq = "_seq"
-    keyed = df.withColumn(seq, F.monotonically_increasing_id())
-    keys = [F.col(c).asc_nulls_last() for c in order] + [F.col(seq)]
-    ranged = (keyed.repartitionByRange(partitions, *keys) if partitions
-              else keyed.repartitionByRange(*keys))
+    keys = [F.col(c).asc_nulls_last() for c in order] + [F.col(c) for c in tiebreak]
+    ranged = (df.repartitionByRange(partitions, *keys) if partitions
+              else df.repartitionByRange(*keys))
     tagged = (ranged.sortWithinPartitions(*keys)
               .withColumn("_id", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_id", 33))
-              .drop(seq)
               .checkpoint(eager=True))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -43,8 +43,12 @@ def test_publish_round_trip(spark, data_dir):
 def test_number_rows_splits_a_hot_value(spark):
     # One value holds most rows: positions must still be 1..N in order.
     df = spark.range(0, 5000).select(
-        F.when(F.col("id") % 10 < 8, F.lit(7)).otherwise(F.col("id")).alias("k"))
-    numbered = ev.number_rows(df, "k", partitions=8).collect()
+        F.when(F.col("id") % 10 < 8, F.lit(7)).otherwise(F.col("id")).alias("k"),
+        F.col("id").alias("row"))
+    numbered = ev.number_rows(df, "k", tiebreak=("row",), partitions=8)
+    sizes = numbered.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 5000 * 0.8
+    numbered = numbered.collect()
     assert sorted(r.position for r in numbered) == list(range(1, 5001))
     by_pos = sorted(numbered, key=lambda r: r.position)
     assert [r.k for r in by_pos] == sorted(r.k for r in numbered)
