@@ -37,9 +37,15 @@ class SideTables:
     """
 
     def __init__(self, customers: DataFrame, products: DataFrame | Callable[[], DataFrame],
-                 sellers: DataFrame, reviews: DataFrame):
+                 sellers: DataFrame, reviews: DataFrame,
+                 hot_keys: dict[str, list] | None = None, salts: int = 1):
         self.customers, self.sellers, self.reviews = customers, sellers, reviews
         self._products = products
+        # Sides prepared for salted joins: side name -> its hot keys. Their
+        # frames carry a SALT column in which each hot key's rows appear once
+        # per salt 0..salts-1 and every other row once with salt 0.
+        self.hot_keys = hot_keys or {}
+        self.salts = salts
 
     @property
     def products(self) -> DataFrame:
@@ -71,10 +77,36 @@ SIDE_COLUMNS = {
     "products": ("product_id", ["product_category_name"]),
     "sellers": ("seller_id", ["seller_city", "seller_state"]),
 }
+SIDE_KEYS = {"customers": "customer_id", "products": "product_id",
+             "sellers": "seller_id", "reviews": "order_id"}
+SALT = "_salt"
+
+
+def salt_rows(side: DataFrame, key: str, hot: list, salts: int) -> DataFrame:
+    """Add SALT to a side: its hot keys' rows once per salt, other rows with salt 0."""
+    copies = F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))) \
+        .otherwise(F.array(F.lit(0)))
+    return side.withColumn(SALT, F.explode(copies))
+
+
+def _join_side(fact: DataFrame, sides: SideTables, name: str,
+               salt_by: tuple[str, ...]) -> DataFrame:
+    key, table = SIDE_KEYS[name], getattr(sides, name)
+    hot = sides.hot_keys.get(name)
+    if not hot:
+        return fact.join(table, key, "left")
+    # An event of a hot key goes to one of the salts, chosen from columns
+    # that tell events apart, so the key's events spread over many tasks;
+    # each salt holds a copy of the key's side rows, so every event still
+    # meets exactly its own side rows.
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(sides.salts)).cast("int")
+    salted = fact.withColumn(SALT, F.when(F.col(key).isin(hot), spread).otherwise(F.lit(0)))
+    return salted.join(table, [key, SALT], "left").drop(SALT)
 
 
 def enrich_events(events: DataFrame, sides: SideTables,
-                  columns: list[str] | None = None) -> DataFrame:
+                  columns: list[str] | None = None,
+                  salt_by: tuple[str, ...] = ()) -> DataFrame:
     """Events -> order fact (17 columns in sink order, or ``columns`` of them).
 
     Reviews are joined first: events built from the exports are already
@@ -85,13 +117,19 @@ def enrich_events(events: DataFrame, sides: SideTables,
     of its columns is asked for. Those side tables hold one row per key, so
     leaving out an unused left join changes no row; it saves a full shuffle
     of the events. The review join always runs, because it sets the grain.
+
+    Sides with hot keys (see ``SideTables.hot_keys``) are joined on the key
+    and a salt drawn from ``salt_by``, columns that tell events apart (a
+    message's partition and offset). Extra event columns are allowed and
+    dropped from the result.
     """
     wanted = list(FACT_COLUMNS) if columns is None else \
         [c for c in FACT_COLUMNS if c in set(columns)]
-    fact = events.join(sides.reviews, "order_id", "left")
+    salt_by = tuple(salt_by) or tuple(c for c in events.columns if c not in (SALT,))
+    fact = _join_side(events, sides, "reviews", salt_by)
     for side, (key, provided) in SIDE_COLUMNS.items():
         if any(c in wanted for c in provided):
-            fact = fact.join(getattr(sides, side), key, "left")
+            fact = _join_side(fact, sides, side, salt_by)
     derived = {
         "order_hour": C.order_hour().alias("order_hour"),
         "order_date": C.order_date().alias("order_date"),

@@ -150,3 +150,22 @@ def test_mysql_target_keeps_text_columns_indexable():
     assert target.url == "jdbc:mysql://db.internal.example:3306/shop"
     assert "order_id VARCHAR(255)" in target.column_types
     assert "review_score" not in target.column_types
+
+
+def test_hot_keys_are_salted(spark, data_dir, scratch, batch_fact):
+    # Broadcasting is switched off so every side takes the salted layout; the
+    # exports' busiest seller holds about a tenth of all lines.
+    root = f"{data_dir}/sf0.01"
+    sides = fs.snapshot(side_tables(spark, root), broadcast_rows=0,
+                        usage=streams.side_usage(spark, root), hot_share=0.05, salts=4)
+    assert sides.hot_keys.get("sellers")
+    seller = sides.hot_keys["sellers"][0]
+    copies = sides.sellers.where(F.col("seller_id") == seller).select("_salt").collect()
+    assert sorted(r[0] for r in copies) == [0, 1, 2, 3]
+    landing = f"{scratch}/landing"
+    _land(spark, root, landing, [[0, 1, 2, 3], [4, 5, 6, 7]])
+    stream = read_file_stream(spark, f"{landing}/*", max_files_per_trigger=1)
+    query = fs.start_parquet_sink(fs.fact_stream(stream, sides), f"{scratch}/sink",
+                                  f"{scratch}/ck", fs.Trigger(available_now=True))
+    query.awaitTermination(300)
+    assert rows(read_fact(spark, f"{scratch}/sink").collect()) == batch_fact
