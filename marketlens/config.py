@@ -26,6 +26,18 @@ RECOMMENDED_CONF = {
 }
 
 
+def shuffle_partitions_for(shuffled_bytes: int, partition_bytes: int = 128 * 1024 ** 2,
+                           minimum: int = 200) -> int:
+    """A shuffle partition count that keeps each partition near ``partition_bytes``.
+
+    Set it as ``spark.sql.shuffle.partitions`` (or as adaptive execution's
+    initial partition number) for the largest shuffle of a job: adaptive
+    execution merges partitions that turn out small, but never splits
+    oversized ones outside skewed joins.
+    """
+    return max(minimum, -(-shuffled_bytes // partition_bytes))
+
+
 def build_session(master: str = "local[*]", app_name: str = "marketlens",
                   shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
