@@ -77,6 +77,11 @@ SIDE_COLUMNS = {
     "products": ("product_id", ["product_category_name"]),
     "sellers": ("seller_id", ["seller_city", "seller_state"]),
 }
+def needs_side(side: str, columns: list[str] | None) -> bool:
+    """Whether a fact with ``columns`` (None: all) reads columns of ``side``."""
+    return columns is None or any(c in columns for c in SIDE_COLUMNS[side][1])
+
+
 SIDE_KEYS = {"customers": "customer_id", "products": "product_id",
              "sellers": "seller_id", "reviews": "order_id"}
 SALT = "_salt"
@@ -106,7 +111,8 @@ def _join_side(fact: DataFrame, sides: SideTables, name: str,
 
 def enrich_events(events: DataFrame, sides: SideTables,
                   columns: list[str] | None = None,
-                  salt_by: tuple[str, ...] = ()) -> DataFrame:
+                  salt_by: tuple[str, ...] = (),
+                  joined: tuple[str, ...] = ()) -> DataFrame:
     """Events -> order fact (17 columns in sink order, or ``columns`` of them).
 
     Reviews are joined first: events built from the exports are already
@@ -121,14 +127,15 @@ def enrich_events(events: DataFrame, sides: SideTables,
     Sides with hot keys (see ``SideTables.hot_keys``) are joined on the key
     and a salt drawn from ``salt_by``, columns that tell events apart (a
     message's partition and offset). Extra event columns are allowed and
-    dropped from the result.
+    dropped from the result. ``joined`` names sides whose columns the
+    events already carry (joined earlier, e.g. at the order level).
     """
     wanted = list(FACT_COLUMNS) if columns is None else \
         [c for c in FACT_COLUMNS if c in set(columns)]
     salt_by = tuple(salt_by) or tuple(c for c in events.columns if c not in (SALT,))
     fact = _join_side(events, sides, "reviews", salt_by)
     for side, (key, provided) in SIDE_COLUMNS.items():
-        if any(c in wanted for c in provided):
+        if side not in joined and any(c in wanted for c in provided):
             fact = _join_side(fact, sides, side, salt_by)
     derived = {
         "order_hour": C.order_hour().alias("order_hour"),

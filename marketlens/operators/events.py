@@ -17,14 +17,19 @@ ORDER_FIELDS = ["order_id", "customer_id", "order_status", "order_purchase_times
                 "order_delivered_customer_date", "order_estimated_delivery_date"]
 
 
-def order_events(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """orders LEFT JOIN lines ON order_id, with the 11 event fields."""
+def order_events(orders: DataFrame, lines: DataFrame,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
+    """orders LEFT JOIN lines ON order_id, with the 11 event fields.
+
+    ``carry`` names further order-level columns of ``orders`` to keep (for
+    example customer places joined before the line fan-out).
+    """
     line_part = lines.select(
         "order_id", F.col("order_item_id").cast("string").alias("order_item_id"),
         "product_id", "seller_id", "price", "freight_value")
-    return (orders.select(*ORDER_FIELDS)
+    return (orders.select(*ORDER_FIELDS, *carry)
             .join(line_part, "order_id", "left")
-            .select(*EVENT_FIELDS))
+            .select(*EVENT_FIELDS, *carry))
 
 
 # Row ids given at the scans of the exports. A file scan reads its splits in

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.config import new_run_dir
-from marketlens.operators.enrich import SideTables, enrich_events
+from marketlens.operators.enrich import SideTables, enrich_events, needs_side
 from marketlens.operators.events import order_events
 from marketlens.sinks.parquet import read_fact, write_fact
 from marketlens.sources.exports import Exports
@@ -30,8 +30,15 @@ def order_fact(spark: SparkSession, root: str, fmt: str = "parquet",
     of them are not joined (see ``enrich_events``).
     """
     ex = Exports(spark, root, fmt)
-    events = order_events(ex.orders, ex.lines)
-    return enrich_events(events, side_tables(spark, root, fmt), columns)
+    sides = side_tables(spark, root, fmt)
+    orders, carry, joined = ex.orders, (), ()
+    if needs_side("customers", columns):
+        # Customer places are joined per order, before lines multiply the
+        # rows: that shuffle carries narrow order rows instead of events.
+        orders = orders.join(sides.customers, "customer_id", "left")
+        carry, joined = ("customer_city", "customer_state"), ("customers",)
+    events = order_events(orders, ex.lines, carry)
+    return enrich_events(events, sides, columns, joined=joined)
 
 
 def order_fact_from_files(spark: SparkSession, root: str, out: str | None = None,
