@@ -31,8 +31,6 @@ ITEM_FIELD = "order_item_id"
 
 WHOLE_TEXT_PATTERN = r"^-?[0-9]+(\.0*)?$"
 NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
-# Exact intermediate type for numbers: wide enough for long float text.
-EXACT = "decimal(38,18)"
 
 
 def message_text(value: Column) -> Column:
@@ -83,8 +81,8 @@ class Field:
     def text(self) -> Column:
         return F.try_variant_get(self.node, "$", "string")
 
-    def exact(self) -> Column:
-        return F.try_variant_get(self.node, "$", EXACT)
+    def number(self) -> Column:
+        return F.try_variant_get(self.node, "$", "double")
 
     def is_absent(self) -> Column:
         """Missing key or JSON null."""
@@ -98,7 +96,7 @@ class Field:
 
     def is_nan(self) -> Column:
         """Bare NaN (a double) or the string "NaN"."""
-        return ((self.type == "DOUBLE") & F.isnan(F.try_variant_get(self.node, "$", "double"))) | \
+        return ((self.type == "DOUBLE") & F.isnan(self.number())) | \
             (self.is_string() & (self.text() == "NaN"))
 
 
@@ -107,19 +105,30 @@ def _string(f: Field) -> Column:
 
 
 def _money(f: Field) -> Column:
-    # Rounded half up to cents; an out-of-range value gives NULL.
-    return F.when(f.is_number(), F.round(f.exact(), 2).try_cast(schemas.MONEY))
+    # The cast rounds half up to cents from the number's exact decimal form
+    # (a long float like 343.6499938964844 gives 343.65); a value beyond
+    # decimal(12,2) gives NULL.
+    return F.when(f.is_number(), F.try_variant_get(f.node, "$", "decimal(12,2)"))
 
 
 def _whole(f: Field) -> Column:
-    """The exact value of a whole item number, from a number or a numeric text."""
-    from_text = F.when(f.is_string() & f.text().rlike(WHOLE_TEXT_PATTERN), f.text().try_cast(EXACT))
-    value = F.when(f.is_number(), f.exact()).otherwise(from_text)
-    return F.when(value == F.floor(value), value)
+    """A whole item number as bigint, or NULL.
+
+    Exact decimals, integers and texts are judged on their plain text (a
+    fraction of zeros only is whole); binary floats (exponent notation) on
+    their value. Numbers outside the 64-bit range give NULL.
+    """
+    text = f.text()
+    from_text = F.when(text.rlike(WHOLE_TEXT_PATTERN),
+                       F.regexp_extract(text, r"^(-?[0-9]+)", 1).try_cast("bigint"))
+    value = f.number()
+    from_float = F.when(value == F.round(value, 0), value.try_cast("bigint"))
+    return (F.when(f.type == "DOUBLE", from_float)
+            .when(f.is_number() | f.is_string(), from_text))
 
 
 def _item(f: Field) -> Column:
-    return _whole(f).try_cast("bigint").cast("string")
+    return _whole(f).cast("string")
 
 
 def _time(f: Field) -> Column:

@@ -49,7 +49,19 @@ def _whole(v):
         d = Decimal(v)
     else:
         return None
-    return str(int(d)) if d == d.to_integral_value() else None
+    if d != d.to_integral_value():
+        return None
+    n = int(d)
+    # Item numbers are 64-bit integers.
+    return str(n) if -2 ** 63 <= n < 2 ** 63 else None
+
+
+def _money(v):
+    if not _number(v):
+        return None
+    cents = Decimal(v).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    # Money is decimal(12,2): larger amounts do not fit.
+    return cents if abs(cents) < Decimal("1e10") else None
 
 
 def py_decode(raw):
@@ -62,8 +74,7 @@ def py_decode(raw):
         v = obj.get(k)
         out[k] = v if isinstance(v, str) and v != "NaN" else None
     for k in MONEY:
-        v = obj.get(k)
-        out[k] = Decimal(v).quantize(Decimal("0.01"), ROUND_HALF_UP) if _number(v) else None
+        out[k] = _money(obj.get(k))
     for k in TIMES:
         out[k] = _time(obj.get(k))
     out["order_item_id"] = _whole(obj.get("order_item_id"))
