@@ -328,3 +328,33 @@ def repeat_customers_per_state(orders: DataFrame, customers: DataFrame) -> DataF
     return per_person.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("customers"),
         F.count(F.when(F.col("_orders") > 1, 1)).alias("repeat_customers"))
+
+
+def freight_share_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per translated category: lines, freight, price plus freight, and freight's share.
+
+    Line grain (no review fan-out). The share counts lines with both price
+    and freight; it is NULL when they add up to nothing.
+    """
+    priced = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
+    agg = (lines.select("product_id", "price", "freight_value")
+           .join(products, "product_id", "left")
+           .groupBy(CATEGORY)
+           .agg(F.count(F.lit(1)).alias("order_lines"),
+                F.sum("freight_value").alias("freight"),
+                F.sum(F.col("price") + F.col("freight_value")).alias("revenue"),
+                F.sum(F.when(priced, F.col("freight_value"))).alias("_priced_freight")))
+    share = F.col("_priced_freight").cast("double") / F.col("revenue").cast("double")
+    return agg.select(CATEGORY, "order_lines", "freight", "revenue",
+                      F.when(F.col("revenue") > 0, share).alias("freight_share"))
+
+
+def review_response_time(reviews: DataFrame) -> DataFrame:
+    """Reviews and mean hours from a review's creation to its answer, per score."""
+    hours = F.timestamp_diff("SECOND", F.col("review_creation_date"),
+                             F.col("review_answer_timestamp"))
+    return (reviews.select(C.review_score_int("review_score").alias("review_score"),
+                           hours.alias("_seconds"))
+            .groupBy("review_score")
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 (F.avg("_seconds") / 3600.0).cast("double").alias("avg_answer_hours")))

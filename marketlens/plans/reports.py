@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import filters, views
+from marketlens.operators.translate import translate_products
 from marketlens.plans.fact import FACT_CTES, order_fact
 from marketlens.sources.exports import Exports
 
@@ -478,3 +479,36 @@ FROM (SELECT c.customer_state, c.customer_unique_id, count(DISTINCT o.order_id)
       FROM shop_orders o JOIN customer_profiles c ON o.customer_id = c.customer_id
       GROUP BY c.customer_state, c.customer_unique_id) t
 GROUP BY customer_state"""
+
+
+def freight_share_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Where shipping eats the margin: freight's share of line revenue per category."""
+    ex = Exports(spark, root)
+    products = translate_products(ex.products, ex.category_names)
+    return views.freight_share_by_category(ex.lines, products)
+
+
+FREIGHT_SHARE_BY_CATEGORY_SQL = "WITH " + FACT_CTES + """
+SELECT p.product_category_name, count(*) AS order_lines,
+       CAST(sum(l.freight_value) AS DECIMAL(22,2)) AS freight,
+       CAST(sum(l.price + l.freight_value) AS DECIMAL(23,2)) AS revenue,
+       CASE WHEN sum(l.price + l.freight_value) > 0
+            THEN CAST(sum(CASE WHEN l.price IS NOT NULL AND l.freight_value IS NOT NULL
+                               THEN l.freight_value END) AS DOUBLE)
+                 / CAST(sum(l.price + l.freight_value) AS DOUBLE) END AS freight_share
+FROM order_lines l LEFT JOIN products p ON l.product_id = p.product_id
+GROUP BY p.product_category_name"""
+
+
+def review_response_time(spark: SparkSession, root: str) -> DataFrame:
+    """How fast reviews are answered, per review score."""
+    return views.review_response_time(Exports(spark, root).reviews)
+
+
+REVIEW_RESPONSE_TIME_SQL = """
+SELECT review_score, count(*) AS reviews, CAST(avg(secs) / 3600.0 AS DOUBLE) AS avg_answer_hours
+FROM (SELECT CASE WHEN regexp_full_match(trim(review_score), '[0-9]+')
+                  THEN TRY_CAST(trim(review_score) AS INTEGER) END AS review_score,
+             date_diff('second', review_creation_date, review_answer_timestamp) AS secs
+      FROM order_reviews) t
+GROUP BY review_score"""
