@@ -114,3 +114,9 @@ def test_hot_seller_join_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_stored_fact_is_rebalanced_by_state(spark, data_dir):
+    from marketlens.sinks.parquet import FACT_PARTITIONS
+    fact = order_fact(spark, f"{data_dir}/sf0.01").hint("rebalance", *FACT_PARTITIONS)
+    assert "REBALANCE_PARTITIONS_BY_COL" in _plan(fact)
