@@ -169,3 +169,13 @@ def test_hot_keys_are_salted(spark, data_dir, scratch, batch_fact):
                                   f"{scratch}/ck", fs.Trigger(available_now=True))
     query.awaitTermination(300)
     assert rows(read_fact(spark, f"{scratch}/sink").collect()) == batch_fact
+
+
+def test_compacted_sink_keeps_every_row(spark, data_dir, scratch, batch_fact):
+    from marketlens.sinks.parquet import compact_fact
+    root = f"{data_dir}/sf0.01"
+    landing = f"{scratch}/landing"
+    _land(spark, root, landing, [[0, 1], [2, 3], [4, 5], [6, 7]])
+    _run(spark, root, landing, f"{scratch}/sink", f"{scratch}/ck")
+    compact_fact(spark, f"{scratch}/sink", f"{scratch}/compact")
+    assert rows(read_fact(spark, f"{scratch}/compact").collect()) == batch_fact
