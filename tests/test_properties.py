@@ -90,3 +90,36 @@ def test_any_split_streams_to_the_batch_result(spark, data_dir, cuts):
     query.awaitTermination(300)
     assert rows(read_fact(spark, f"{scratch}/sink").collect()) == \
         rows(plans.fact_from_topic(spark, root).collect())
+
+
+# Any text except "NaN", which the decoder reads as a missing value by rule.
+TEXT = st.one_of(st.none(), st.text(max_size=6).filter(lambda t: t != "NaN"),
+                 st.sampled_from(['a"b', "x\\y", "", " ", "ç\n"]))
+MONEY = st.one_of(st.none(), st.decimals(min_value=-9999999999, max_value=9999999999, places=2,
+                                         allow_nan=False, allow_infinity=False))
+STAMP = st.one_of(st.none(), st.datetimes(min_value=datetime.datetime(1970, 1, 1),
+                                          max_value=datetime.datetime(2100, 1, 1))
+                  .map(lambda d: d.replace(microsecond=0)))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(orders=st.lists(st.tuples(st.text(min_size=1, max_size=5), TEXT, TEXT, STAMP, STAMP, STAMP),
+                       min_size=1, max_size=15),
+       lines=st.lists(st.tuples(st.integers(0, 14), st.integers(-3, 10**6), TEXT, TEXT, MONEY, MONEY),
+                      max_size=25))
+def test_published_events_decode_back_exactly(spark, orders, lines):
+    from pyspark.sql import functions as F
+    from marketlens.functions.messages import encode_event
+    from marketlens.operators import events as ev
+    # Made-up orders and lines, with odd characters, NULLs and orders without lines.
+    order_rows = [(o[0], o[1], o[2], o[3], None, None, o[4], o[5]) for o in orders]
+    line_rows = [(orders[i % len(orders)][0], item, p, s, None, price, freight)
+                 for i, item, p, s, price, freight in lines]
+    o_df = spark.createDataFrame(order_rows, schemas.ORDERS)
+    l_df = spark.createDataFrame(line_rows, schemas.ORDER_LINES)
+    events = ev.order_events(o_df, l_df)
+    published = ev.publish_events(o_df, l_df).select(encode_event().alias("value"))
+    as_topic = published.select(F.col("value").cast("binary").alias("value"),
+                                F.lit(0).alias("partition"), F.lit(0).cast("bigint").alias("offset"))
+    decoded = msg.decode_events(as_topic, keep=()).select(*schemas.EVENT_FIELDS)
+    assert rows(decoded.collect()) == rows(events.collect())
