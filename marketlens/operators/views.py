@@ -358,3 +358,10 @@ def review_response_time(reviews: DataFrame) -> DataFrame:
             .groupBy("review_score")
             .agg(F.count(F.lit(1)).alias("reviews"),
                  (F.avg("_seconds") / 3600.0).cast("double").alias("avg_answer_hours")))
+
+
+def seller_review_scores(fact: DataFrame) -> DataFrame:
+    """Mean review score over fact rows and reviewed orders, per seller."""
+    return (fact.where(F.col("seller_id").isNotNull() & F.col("review_score").isNotNull())
+            .groupBy("seller_id", "seller_state")
+            .agg(F.avg("review_score").cast("double").alias("avg_review_score"), _orders()))

@@ -512,3 +512,16 @@ FROM (SELECT CASE WHEN regexp_full_match(trim(review_score), '[0-9]+')
              date_diff('second', review_creation_date, review_answer_timestamp) AS secs
       FROM order_reviews) t
 GROUP BY review_score"""
+
+
+def seller_review_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers ranked by customer satisfaction: mean score and reviewed orders."""
+    fact = _fact(spark, root, "seller_id", "seller_state", "review_score", "order_id")
+    return views.seller_review_scores(fact)
+
+
+SELLER_REVIEW_SCORES_SQL = _sql("""
+SELECT seller_id, seller_state, CAST(avg(review_score) AS DOUBLE) AS avg_review_score,
+       count(DISTINCT order_id) AS orders
+FROM fact WHERE seller_id IS NOT NULL AND review_score IS NOT NULL
+GROUP BY seller_id, seller_state""")

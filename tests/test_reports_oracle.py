@@ -45,6 +45,7 @@ CASES = {
     "freight_share_by_category": (reports.freight_share_by_category,
                                   reports.FREIGHT_SHARE_BY_CATEGORY_SQL),
     "review_response_time": (reports.review_response_time, reports.REVIEW_RESPONSE_TIME_SQL),
+    "seller_review_scores": (reports.seller_review_scores, reports.SELLER_REVIEW_SCORES_SQL),
     "unmatched_keys_report": (quality.unmatched_keys_report, quality.UNMATCHED_KEYS_REPORT_SQL),
     "untranslated_categories": (quality.untranslated_categories, quality.UNTRANSLATED_CATEGORIES_SQL),
     "multi_review_orders": (quality.multi_review_orders, quality.MULTI_REVIEW_ORDERS_SQL),
