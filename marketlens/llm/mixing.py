@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import packed, read_table, settled, unit_hash, word_count
+from marketlens.llm.tables import packed, read_table, settled, small_side, unit_hash, word_count
 
 DEFAULT_WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
@@ -98,7 +98,7 @@ def _running_total(rows: DataFrame, group: str, value: str, order: Column) -> Da
     inside = Window.partitionBy(group, "slice").orderBy("at", "content") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return sliced.withColumn("within", F.sum(value).over(inside) - F.col(value)) \
-        .join(starts, (F.col(group) == F.col("_group")) & (F.col("slice") == F.col("_slice"))) \
+        .join(small_side(settled(starts)), (F.col(group) == F.col("_group")) & (F.col("slice") == F.col("_slice"))) \
         .withColumn("before", F.col("start") + F.col("within")) \
         .drop("_group", "_slice", "start", "within", "at", "slice")
 
@@ -115,10 +115,10 @@ def mix_sources(rows: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS,
     give the same mix.
     """
     made = ("source_size", "target", "taken", "copies")
-    work = settled(rows.select(
+    work = rows.select(
         packed(rows, *made).alias("row"), F.col("source"),
         F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("words"),
-        F.xxhash64(F.lit(seed), *[rows[f"`{c}`"] for c in rows.columns]).alias("content")))
+        F.xxhash64(F.lit(seed), *[rows[f"`{c}`"] for c in rows.columns]).alias("content"))
     sizes = work.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(sizes, weights, max_repeats)
     won = block_quotas(targets, max_repeats=max_repeats).groupBy("source_rank") \
@@ -128,7 +128,7 @@ def mix_sources(rows: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS,
         F.coalesce("won", F.lit(0)).cast("long").alias("won")))
 
     placed = _running_total(
-        work.join(plan, F.col("source").eqNullSafe(F.col("_source"))),
+        work.join(small_side(plan), F.col("source").eqNullSafe(F.col("_source"))),
         "source_rank", "words", unit_hash(F.col("content")))
     size = F.greatest(F.col("source_size"), F.lit(1))
     rounds = F.floor(F.col("won") / size)
@@ -144,5 +144,5 @@ def mix_sources(rows: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS,
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a weighted mix of all sources takes."""
     documents = read_table(spark, folder, "documents")
-    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sized = settled(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     return mix_sources(sized).select("doc_id", "size", "source_size", "target", "taken", "copies")

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import join_components
-from marketlens.llm.tables import read_table, settled
+from marketlens.llm.tables import packed, read_table, settled, small_side
 from marketlens.llm.words import (BYTE_STEP, LOWER_CASE, UNSPACED, TextBlock, mix, ngram_hashes,
                                   text_blocks, words_of)
 
@@ -40,7 +40,6 @@ CANDIDATE_COST = 20
 SMALL_GROUP = 16
 BLOCK_MEMBERS = 256
 PARITY_BITS = 4096
-BROADCAST_IDS = 1_000_000
 
 
 class Shingles(NamedTuple):
@@ -301,11 +300,6 @@ def _spanning(pairs: list[tuple[int, int, int]], parts: np.ndarray) -> list[tupl
     return kept
 
 
-def _restricted(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """``rows`` whose ``doc_id`` is among ``ids``; a list of known small size travels to the rows."""
-    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
-
-
 def similar_groups(documents: DataFrame, n: int = NGRAM, percent: int = PERCENT) -> DataFrame:
     """Every row's ``doc_id`` with ``n_shingles`` and ``component_id``.
 
@@ -335,9 +329,9 @@ def similar_groups(documents: DataFrame, n: int = NGRAM, percent: int = PERCENT)
     groups = settled(keys.join(repeated, "key").join(classes, "doc_id")
                      .select("key", F.col("first").alias("doc_id")).distinct())
     counted = groups.join(groups.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1"), "key")
-    sets = settled(_restricted(named, counted.select("doc_id").distinct())
-                   .mapInArrow(lambda b: _pack_sets(b, n),
-                               "doc_id long, size long, parity binary, shingles binary"))
+    wanted = small_side(settled(counted.select("doc_id").distinct()))
+    sets = settled(named.join(wanted, "doc_id", "left_semi").mapInArrow(
+        lambda b: _pack_sets(b, n), "doc_id long, size long, parity binary, shingles binary"))
 
     small = counted.filter(F.col("members") <= SMALL_GROUP).select("key", "doc_id")
     near = small.select("key", F.col("doc_id").alias("a")).join(
@@ -357,6 +351,25 @@ def similar_groups(documents: DataFrame, n: int = NGRAM, percent: int = PERCENT)
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def drop_near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row of each group of near copies, that with the smallest ``doc_id``.
+
+    Of rows that share a ``doc_id`` one stays, the first by a hash of its
+    contents. Rows without shingles or without ``doc_id`` are no copies of
+    anything and all stay.
+    """
+    groups = settled(similar_groups(documents, n, percent))
+    copies = groups.filter("component_id < doc_id")
+    repeated = groups.filter("n_shingles > 0 and doc_id is not null").groupBy("doc_id").count().filter("count > 1")
+    aside = small_side(settled(copies.select("doc_id").union(repeated.select("doc_id")).distinct()))
+    again = small_side(settled(repeated.join(copies, "doc_id", "left_anti").select("doc_id")))
+    content = F.xxhash64(*[documents[f"`{c}`"] for c in documents.columns])
+    first = documents.select(packed(documents).alias("row"), content.alias("content"), "doc_id") \
+        .join(again, "doc_id", "left_semi") \
+        .groupBy("doc_id").agg(F.min_by("row", "content").alias("row")).select("row.*")
+    return documents.join(aside, "doc_id", "left_anti").unionByName(first)
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-identical documents: 85 % of their four-word shingles in common."""
     return similar_groups(read_table(spark, folder, "documents"))

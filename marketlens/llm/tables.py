@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,24 +18,47 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate data: ``spark.checkpoint.dir``, which all executors share.
+
+    Only a local session without the setting gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder all executors share")
+        folder = tempfile.mkdtemp(prefix="text-checkpoints-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored in the session's checkpoint folder.
 
     Later steps reread the stored rows, so a lost executor costs a reread
-    and never a second, possibly different, computation. The folder is the
-    one named by ``spark.checkpoint.dir``; only a local session without the
-    setting gets a temporary one.
+    and never a second, possibly different, computation.
     """
-    spark = df.sparkSession
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a folder all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="text-checkpoints-"))
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder beside the checkpoints, and reread."""
+    path = f"{shared_folder(df.sparkSession)}/{job}-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast when a count shows at most ``most_rows`` narrow rows.
+
+    Larger frames come back unmarked and are joined by shuffle, with the same result.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def packed(df: DataFrame, *made: str) -> Column:
     """All columns of ``df`` as one struct, without those named in ``made``.
 
