@@ -26,7 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import join_components
@@ -38,7 +38,7 @@ NGRAM = 4
 PERCENT = 85
 CANDIDATE_COST = 20
 SMALL_GROUP = 16
-BLOCK_MEMBERS = 256
+BLOCK_MEMBERS = 1024
 PARITY_BITS = 4096
 
 
@@ -323,10 +323,11 @@ def similar_groups(documents: DataFrame, n: int = NGRAM, percent: int = PERCENT)
         classes.select("doc_id", F.col("doc_id").alias("component_id")).distinct(),
         classes.filter("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
 
-    keys = named.mapInArrow(lambda b: _index_sets(b, n, percent), "key long, doc_id long").repartition("key")
-    repeated = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")) \
-        .filter("low < high").select("key")
-    groups = settled(keys.join(repeated, "key").join(classes, "doc_id")
+    keys = named.mapInArrow(lambda b: _index_sets(b, n, percent), "key long, doc_id long")
+    alike = Window.partitionBy("key")
+    repeated = keys.withColumn("low", F.min("doc_id").over(alike)) \
+        .withColumn("high", F.max("doc_id").over(alike)).filter("low < high")
+    groups = settled(repeated.join(classes, "doc_id")
                      .select("key", F.col("first").alias("doc_id")).distinct())
     counted = groups.join(groups.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1"), "key")
     wanted = small_side(settled(counted.select("doc_id").distinct()))
