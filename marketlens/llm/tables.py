@@ -81,3 +81,15 @@ def unit_hash(*parts: Column) -> Column:
 def named(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
     return F.get(F.transform(F.array(value), lambda x: use(x)), F.lit(0))
+
+
+def range_cuts(df: DataFrame, column: str, ranges: int) -> list[int]:
+    """Ascending values of an integer column that cut it into about ``ranges`` equal parts."""
+    shares = [i / ranges for i in range(1, ranges)]
+    return sorted({int(c) for c in df.approxQuantile(column, shares, 0.2 / ranges)}) if shares else []
+
+
+def range_number(value: Column, cuts: list[int]) -> Column:
+    """How many of ``cuts`` lie below ``value``: its range, from 0; NULL is in range 0."""
+    limits = F.array(*[F.lit(c) for c in cuts]).cast("array<bigint>")
+    return F.size(F.filter(limits, lambda cut: F.coalesce(cut < value, F.lit(False))))
