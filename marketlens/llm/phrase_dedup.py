@@ -17,7 +17,7 @@ from hashlib import sha256
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import read_table, settled, small_side
@@ -160,11 +160,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, phrase:
             .join(rows, ["doc_id", "version"]).select("doc_id", "version", "text", column)
 
     windows = with_text(searched, "phrases").mapInArrow(
-        lambda b: _locate(b, window, phrase), "key long, doc_id long, version long, start int") \
-        .repartition("key")
-    earliest = windows.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")) \
-        .filter("low < high").select("key", "low")
-    repeats = settled(windows.join(earliest, "key").filter("doc_id > low")
+        lambda b: _locate(b, window, phrase), "key long, doc_id long, version long, start int")
+    earliest = F.min("doc_id").over(Window.partitionBy("key"))
+    repeats = settled(windows.withColumn("low", earliest).filter("doc_id > low")
                       .groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts")))
     cut = with_text(repeats, "starts").mapInArrow(
         lambda b: _cut(b, window), "doc_id long, version long, removed long, kept_digest string")
