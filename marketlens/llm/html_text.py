@@ -85,6 +85,9 @@ LABELLED_BLOCKS = (
     (7, .00, 3, .00, 2, .50, 0, 0, 0, 0), (40, .85, 3, .00, 35, .90, 0, 0, 0, 0),
     (3, .00, 4, .00, 0, .00, 0, 0, 0, 0), (9, .50, 50, .00, 2, 1.0, 0, 0, 0, 0),
     (4, .00, 1, 1.0, 2, .00, 0, 0, 1, 0), (6, .00, 5, .60, 0, .00, 0, 0, 0, 0),
+    (2, 1.0, 0, .00, 3, .00, 0, 0, 0, 0), (1, 1.0, 60, .00, 0, .00, 0, 0, 0, 0),
+    (5, 1.0, 0, .00, 40, .00, 0, 0, 0, 0), (3, .70, 70, .00, 30, .00, 0, 0, 0, 0),
+    (6, 1.0, 90, .00, 0, .00, 0, 0, 0, 0), (1, 1.0, 0, .00, 8, .00, 0, 0, 0, 0),
 )
 
 
@@ -113,7 +116,7 @@ def block_tree() -> tuple:
         low = rows[:, feature] < limit
         return feature, float(limit), grow(rows[low], depth - 1), grow(rows[~low], depth - 1)
 
-    return grow(table, 5)
+    return grow(table, 6)
 
 
 def _part_of(tag: str, marks: str, inside_article: bool) -> str:
