@@ -94,6 +94,19 @@ def fingerprint(text: Column) -> Column:
     return describe(text)
 
 
+def compared(text: Column, known: Column) -> Column:
+    """Struct of a text's ``fingerprint`` and its ``likeness`` to a ``known`` fingerprint."""
+    @F.arrow_udf("fingerprint string, likeness double")
+    def describe(texts: pa.Array, others: pa.Array) -> pa.Array:
+        own = [_fingerprint(block.data[a:b]) for block in text_blocks(texts)
+               for a, b in zip(block.offsets[:-1], block.offsets[1:])]
+        alike = [_likeness(a, b) for a, b in zip(own, others.to_pylist())]
+        return pa.StructArray.from_arrays([pa.array(own, pa.string()), pa.array(alike, pa.float64())],
+                                          ["fingerprint", "likeness"])
+
+    return describe(text, known)
+
+
 def likeness(one: Column, two: Column) -> Column:
     """How alike two fingerprinted texts are, from 0 to 1; equal fingerprints give 1, NULL gives 0."""
     @F.arrow_udf("double")
