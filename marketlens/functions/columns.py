@@ -14,7 +14,7 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-WALL_CLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+WALL_CLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_wall_clock(text: str | Column) -> Column:
@@ -34,7 +34,7 @@ def review_score_int(score: str | Column = "review_score") -> Column:
     'n/a', '', NULL, '4.0' and any other text give NULL.
     """
     text = F.trim(_col(score))
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
 
 
 def order_hour(purchase: str | Column = "order_purchase_timestamp") -> Column:

@@ -7,7 +7,7 @@ decoder accepts both and checks the JSON *type* of every field, which plain
 ``from_json`` with a typed schema cannot do (it turns a number into text
 for a string field and keeps ``"NaN"`` as text).
 
-Each message is parsed once into a VARIANT. ``field_nodes`` and
+Each message is parsed once, every known key into a VARIANT. ``field_nodes`` and
 ``field_types`` then extract every known key and its JSON type as columns of
 their own, so the checks below read them instead of probing the message
 again; Catalyst keeps such shared, non-trivial columns in their own
@@ -29,7 +29,8 @@ TIME_FIELDS = ["order_purchase_timestamp", "order_delivered_customer_date",
                "order_estimated_delivery_date"]
 ITEM_FIELD = "order_item_id"
 
-WHOLE_TEXT_PATTERN = r"^-?[0-9]+(\.0*)?$"
+WHOLE_TEXT_PATTERN = r"^-?[0-9]+(\.0*)?\z"
+END_KEY = "end_of_message"
 NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
 
 
@@ -39,15 +40,19 @@ def message_text(value: Column) -> Column:
 
 
 def parse_message(text: Column) -> Column:
-    """The message as a VARIANT object, or NULL when it is not one JSON object.
+    """The known keys' values as VARIANTs, or NULL when the message is not one JSON object.
 
-    Empty, truncated and non-object messages, and text after the closing
-    brace, give NULL.
+    JSON blanks may surround the object; of a repeated key the last value
+    counts. Empty, truncated and non-object messages give NULL, and so does
+    any other text after the closing brace: the message is parsed as a member
+    of an outer object, whose own last key is only found if the message ends
+    where its object ends.
     """
-    trimmed = F.trim(text)
-    parsed = F.from_json(text, "variant")
-    whole = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(whole & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+    fields = ", ".join(f"{name} variant" for name in schemas.EVENT_FIELDS)
+    outer = F.concat(F.lit('{"message": '), text, F.lit(f', "{END_KEY}": 1}}'))
+    parsed = F.from_json(outer, f"message struct<{fields.replace(' variant', ': variant')}>, {END_KEY} int")
+    whole = F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")) & (parsed[END_KEY] == 1)
+    return F.when(whole, parsed["message"])
 
 
 def _node_name(field: str) -> str:
@@ -60,7 +65,7 @@ def _type_name(field: str) -> str:
 
 def field_nodes(parsed: Column) -> list[Column]:
     """One VARIANT column per known key (NULL when the key is missing)."""
-    return [F.variant_get(parsed, f"$.{f}", "variant").alias(_node_name(f))
+    return [parsed[f].alias(_node_name(f))
             for f in schemas.EVENT_FIELDS]
 
 

@@ -85,6 +85,7 @@ def needs_side(side: str, columns: list[str] | None) -> bool:
 SIDE_KEYS = {"customers": "customer_id", "products": "product_id",
              "sellers": "seller_id", "reviews": "order_id"}
 SALT = "_salt"
+OWN_KEY = "_own_key"
 
 
 def salt_rows(side: DataFrame, key: str, hot: list, salts: int) -> DataFrame:
@@ -98,14 +99,21 @@ def _join_side(fact: DataFrame, sides: SideTables, name: str,
                salt_by: tuple[str, ...]) -> DataFrame:
     key, table = SIDE_KEYS[name], getattr(sides, name)
     hot = sides.hot_keys.get(name)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(sides.salts)).cast("int")
     if not hot:
-        return fact.join(table, key, "left")
+        if sides.salts == 1:
+            return fact.join(table, key, "left")
+        # A NULL key meets no side row. In a stream nothing splits such events
+        # later, so they travel under stand-in keys that no id can equal.
+        stand_in = F.coalesce(F.col(key), F.concat(F.lit("\0"), spread.cast("string")))
+        return (fact.withColumn(OWN_KEY, F.col(key)).withColumn(key, stand_in)
+                .join(table, key, "left").withColumn(key, F.col(OWN_KEY)).drop(OWN_KEY))
     # An event of a hot key goes to one of the salts, chosen from columns
     # that tell events apart, so the key's events spread over many tasks;
     # each salt holds a copy of the key's side rows, so every event still
-    # meets exactly its own side rows.
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(sides.salts)).cast("int")
-    salted = fact.withColumn(SALT, F.when(F.col(key).isin(hot), spread).otherwise(F.lit(0)))
+    # meets exactly its own side rows. Events without a key spread likewise.
+    salted = fact.withColumn(SALT, F.when(F.col(key).isNull() | F.col(key).isin(hot), spread)
+                             .otherwise(F.lit(0)))
     return salted.join(table, [key, SALT], "left").drop(SALT)
 
 
@@ -128,12 +136,13 @@ def enrich_events(events: DataFrame, sides: SideTables,
     and a salt drawn from ``salt_by``, columns that tell events apart (a
     message's partition and offset). Extra event columns are allowed and
     dropped from the result. ``joined`` names sides whose columns the
-    events already carry (joined earlier, e.g. at the order level).
+    events already carry (joined earlier, e.g. at the order level), or
+    "reviews" when the caller's result does not depend on the grain.
     """
     wanted = list(FACT_COLUMNS) if columns is None else \
         [c for c in FACT_COLUMNS if c in set(columns)]
     salt_by = tuple(salt_by) or tuple(c for c in events.columns if c not in (SALT,))
-    fact = _join_side(events, sides, "reviews", salt_by)
+    fact = events if "reviews" in joined else _join_side(events, sides, "reviews", salt_by)
     for side, (key, provided) in SIDE_COLUMNS.items():
         if side not in joined and any(c in wanted for c in provided):
             fact = _join_side(fact, sides, side, salt_by)

@@ -20,4 +20,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     a shuffled join, so the plan stays valid whatever the table grows to.
     """
     counted = df if bound is None else bound
-    return F.broadcast(df) if counted.limit(max_rows + 1).count() <= max_rows else df
+    return F.broadcast(df) if counted.count() <= max_rows else df

@@ -76,11 +76,14 @@ def _first_copy() -> F.Column:
 def redelivered(topic: DataFrame) -> DataFrame:
     """Message values held by two or more messages, with their first copy.
 
-    Grouping by the value bytes is a two-phase aggregation (count and min
-    combine on the map side), so a value repeated many times never lands
-    whole in one task.
+    Repeated values are found first by counting digests, which combine on the
+    map side; only their messages, usually few, are then compared in full.
     """
-    copies = (topic.where(F.length("value") > 0)
+    digest = F.unhex(F.sha2(F.col("value"), 256))
+    filled = topic.where(F.length("value") > 0).withColumn("_digest", digest)
+    repeated = (filled.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") >= 2).select("_digest"))
+    copies = (filled.join(repeated, "_digest", "left_semi")
               .groupBy("value")
               .agg(F.count(F.lit(1)).alias("copies"), _first_copy().alias("first"))
               .where(F.col("copies") >= 2))
@@ -117,8 +120,8 @@ def per_publish_day(topic: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
     # equal bytes (a collision is far less likely than a hardware error), and
     # the shuffle carries 32 bytes per message instead of the whole body.
     firsts = (topic.groupBy(F.unhex(F.sha2(F.col("value"), 256)).alias("_digest"))
-              .agg(_first_copy().alias("first"))
-              .groupBy(F.to_date("first.timestamp").alias("publish_date"))
+              .agg(F.min("timestamp").alias("first"))
+              .groupBy(F.to_date("first").alias("publish_date"))
               .agg(F.count(F.lit(1)).alias("first_copies")))
     return (daily.join(firsts, "publish_date", "left")
             .select("publish_date", "messages", "broken",

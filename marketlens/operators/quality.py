@@ -76,14 +76,19 @@ def orphan_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lines.join(known, "order_id", "left_anti").select(*lines.columns)
 
 
+ROW_JSON = {"ignoreNullFields": "false",
+            "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+            "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def row_digest(df: DataFrame) -> F.Column:
-    """SHA-256 of a row's JSON form: equal exactly when the rows are equal.
+    """SHA-256 of a row's JSON form, timestamps to the microsecond: equal exactly when the rows are.
 
     The JSON keeps every column, NULLs included (written as null, unlike an
     empty text), so two rows share a digest only if all their values match.
     """
     return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
-                                    {"ignoreNullFields": "false"}), 256))
+                                    ROW_JSON), 256))
 
 
 def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:

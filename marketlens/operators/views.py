@@ -165,16 +165,37 @@ def category_summary_by_state(fact: DataFrame) -> DataFrame:
     return fact.groupBy("customer_state", CATEGORY).agg(_orders(), _revenue())
 
 
+def category_totals(fact: DataFrame) -> DataFrame:
+    """Orders, order lines, revenue and mean review score per category, NULL category included."""
+    return fact.groupBy(CATEGORY).agg(
+        _orders(), _order_lines(), _revenue(),
+        F.avg("review_score").cast("double").alias("avg_review_score"))
+
+
 def category_lines(fact: DataFrame) -> DataFrame:
     """Order lines (rows, not distinct) and revenue per non-NULL category."""
     return (fact.where(F.col(CATEGORY).isNotNull())
             .groupBy(CATEGORY).agg(_order_lines(), _revenue()))
 
 
+def most_lines(per_category: DataFrame, n: int = 10) -> DataFrame:
+    """The n named categories with the most order lines; ties by name ascending."""
+    ranked = top_k(per_category.where(F.col(CATEGORY).isNotNull()), n,
+                   F.col("order_lines").desc(), F.col(CATEGORY).asc())
+    return ranked.select("rank", CATEGORY, "order_lines", "revenue")
+
+
+def by_rating(per_category: DataFrame, n: int = 10, best: bool = True) -> DataFrame:
+    """The n named and rated categories with the highest, or lowest, mean score."""
+    score = F.col("avg_review_score")
+    ranked = top_k(per_category.where(F.col(CATEGORY).isNotNull() & score.isNotNull()), n,
+                   score.desc() if best else score.asc(), F.col(CATEGORY).asc())
+    return ranked.select("rank", CATEGORY, "avg_review_score")
+
+
 def top_categories(fact: DataFrame, n: int = 10) -> DataFrame:
     """The n categories with the most order lines; ties by name ascending."""
-    ranked = top_k(category_lines(fact), n, F.col("order_lines").desc(), F.col(CATEGORY).asc())
-    return ranked.select("rank", CATEGORY, "order_lines", "revenue")
+    return most_lines(category_lines(fact), n)
 
 
 def category_ratings(fact: DataFrame) -> DataFrame:
@@ -191,14 +212,12 @@ def _rated(fact: DataFrame) -> DataFrame:
 
 def best_rated_categories(fact: DataFrame, n: int = 10) -> DataFrame:
     """The n categories with the highest mean score; no minimum sample size."""
-    ranked = top_k(_rated(fact), n, F.col("avg_review_score").desc(), F.col(CATEGORY).asc())
-    return ranked.select("rank", CATEGORY, "avg_review_score")
+    return by_rating(_rated(fact), n, best=True)
 
 
 def worst_rated_categories(fact: DataFrame, n: int = 10) -> DataFrame:
     """The n categories with the lowest mean score, lowest first."""
-    ranked = top_k(_rated(fact), n, F.col("avg_review_score").asc(), F.col(CATEGORY).asc())
-    return ranked.select("rank", CATEGORY, "avg_review_score")
+    return by_rating(_rated(fact), n, best=False)
 
 
 # ---- reviews -------------------------------------------------------------
@@ -365,3 +384,20 @@ def seller_review_scores(fact: DataFrame) -> DataFrame:
     return (fact.where(F.col("seller_id").isNotNull() & F.col("review_score").isNotNull())
             .groupBy("seller_id", "seller_state")
             .agg(F.avg("review_score").cast("double").alias("avg_review_score"), _orders()))
+
+
+def product_return_signals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Listings (product and seller) with cancelled or unavailable orders.
+
+    Orders count once per listing, however many lines or repeated export rows
+    they have. Lines are reduced to one row per listing and order before the
+    counts, so a busy seller is no burden for a single task.
+    """
+    failed = F.coalesce(F.col("order_status").isin("canceled", "unavailable"), F.lit(False))
+    per_order = (lines.select("order_id", "product_id", "seller_id")
+                 .join(orders.select("order_id", failed.alias("_failed")), "order_id")
+                 .groupBy("product_id", "seller_id", "order_id").agg(F.max("_failed").alias("_failed")))
+    return (per_order.groupBy("product_id", "seller_id")
+            .agg(F.count(F.when(F.col("_failed"), 1)).alias("failed_orders"),
+                 F.count(F.lit(1)).alias("orders"))
+            .where(F.col("failed_orders") > 0))

@@ -23,11 +23,13 @@ def side_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> SideTab
 
 
 def order_fact(spark: SparkSession, root: str, fmt: str = "parquet",
-               columns: list[str] | None = None) -> DataFrame:
+               columns: list[str] | None = None, per_review: bool = True) -> DataFrame:
     """The order fact of the exports in ``root`` (not stored).
 
     All 17 columns, or only ``columns``: then side tables that provide none
-    of them are not joined (see ``enrich_events``).
+    of them are not joined (see ``enrich_events``). Results that only count
+    distinct values can do without the rows that several reviews add:
+    ``per_review=False`` then saves the review join.
     """
     ex = Exports(spark, root, fmt)
     sides = side_tables(spark, root, fmt)
@@ -37,6 +39,8 @@ def order_fact(spark: SparkSession, root: str, fmt: str = "parquet",
         # rows: that shuffle carries narrow order rows instead of events.
         orders = orders.join(sides.customers, "customer_id", "left")
         carry, joined = ("customer_city", "customer_state"), ("customers",)
+    if not per_review:
+        joined += ("reviews",)
     events = order_events(orders, ex.lines, carry)
     return enrich_events(events, sides, columns, joined=joined)
 
@@ -45,7 +49,7 @@ def order_fact_from_files(spark: SparkSession, root: str, out: str | None = None
                           fmt: str = "parquet") -> DataFrame:
     """Build the fact from the exports, store it as Parquet and read it back.
 
-    The stored fact is split into folders by customer state (see
+    The stored fact is sorted by customer state (see
     ``sinks.parquet.write_fact``). ``out`` defaults to a fresh folder below
     the session's checkpoint folder.
     """

@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.functions import columns as C
 from marketlens.operators import filters, views
 from marketlens.operators.translate import translate_products
 from marketlens.plans.fact import FACT_CTES, order_fact
@@ -418,11 +419,13 @@ UNFILTERED_FACT_SQL = _sql("SELECT * FROM fact")
 # ---- approximate counts ----------------------------------------------------
 
 def approx_daily_orders(spark: SparkSession, root: str) -> DataFrame:
-    return views.approx_daily_orders(_fact(spark, root, "order_date", "order_id"))
+    # Every order is in the fact, whatever its lines and reviews.
+    orders = Exports(spark, root).orders
+    return views.approx_daily_orders(orders.select(C.order_date().alias("order_date"), "order_id"))
 
 
 def approx_city_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return views.approx_city_distribution(_fact(spark, root, *PLACES))
+    return views.approx_city_distribution(order_fact(spark, root, columns=list(PLACES), per_review=False))
 
 
 def approx_category_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -525,3 +528,18 @@ SELECT seller_id, seller_state, CAST(avg(review_score) AS DOUBLE) AS avg_review_
        count(DISTINCT order_id) AS orders
 FROM fact WHERE seller_id IS NOT NULL AND review_score IS NOT NULL
 GROUP BY seller_id, seller_state""")
+
+
+def product_return_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Orders cancelled or unavailable per product and seller, to flag listings that fail to ship."""
+    ex = Exports(spark, root)
+    return views.product_return_signals(ex.orders, ex.lines)
+
+
+PRODUCT_RETURN_SIGNALS_SQL = """
+SELECT l.product_id, l.seller_id,
+       count(DISTINCT o.order_id) FILTER (WHERE o.order_status IN ('canceled', 'unavailable')) AS failed_orders,
+       count(DISTINCT o.order_id) AS orders
+FROM order_lines l JOIN shop_orders o ON l.order_id = o.order_id
+GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE o.order_status IN ('canceled', 'unavailable')) > 0"""

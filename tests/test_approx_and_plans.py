@@ -117,6 +117,6 @@ def test_hot_seller_join_is_split(spark):
 
 
 def test_stored_fact_is_rebalanced_by_state(spark, data_dir):
-    from marketlens.sinks.parquet import FACT_PARTITIONS
-    fact = order_fact(spark, f"{data_dir}/sf0.01").hint("rebalance", *FACT_PARTITIONS)
+    from marketlens.sinks.parquet import FACT_ORDER
+    fact = order_fact(spark, f"{data_dir}/sf0.01").hint("rebalance", *FACT_ORDER)
     assert "REBALANCE_PARTITIONS_BY_COL" in _plan(fact)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import views
+from marketlens.operators.enrich import enrich_events
 from marketlens.plans import messages, streams
 from marketlens.plans.fact import side_tables
 from marketlens.sinks.jdbc import derby_target, read_table, reset_fact_table
@@ -75,6 +76,28 @@ def test_catch_up_runs_never_double(spark, data_dir, scratch, batch_fact):
     assert rows(again.collect()) == batch_fact
 
 
+def test_catch_up_follows_messages_not_files(spark, data_dir, scratch):
+    # Part of the topic first, then all of it exported anew: as one file at the
+    # same place, and as a folder of files.
+    source = f"{data_dir}/sf0.001"
+    topic = Exports(spark, source).topic
+    want = rows(messages.fact_from_topic(spark, source).collect())
+    for turn, files in enumerate((1, 3)):
+        root, sink, ck = f"{scratch}/{turn}", f"{scratch}/{turn}-sink", f"{scratch}/{turn}-ck"
+        os.makedirs(root)
+        for name in os.listdir(source):
+            if name != "event_messages.parquet":
+                os.symlink(f"{source}/{name}", f"{root}/{name}")
+        path = f"{root}/event_messages.parquet"
+        topic.where("partition < 4").coalesce(1).write.parquet(path)
+        part = streams.catch_up_order_fact(spark, root, sink=sink, checkpoint=ck).count()
+        assert 0 < part < len(want)
+        topic.repartition(files).write.mode("overwrite").parquet(path)
+        for _ in range(2):
+            got = streams.catch_up_order_fact(spark, root, sink=sink, checkpoint=ck)
+            assert rows(got.collect()) == want
+
+
 def test_processing_time_stream(spark, data_dir, batch_fact):
     got = streams.stream_order_fact(spark, f"{data_dir}/sf0.01", interval="1 second")
     assert rows(got.collect()) == batch_fact
@@ -86,6 +109,12 @@ def test_stream_to_database(spark, data_dir, scratch, batch_fact):
     got = streams.stream_order_fact_to_database(spark, root, target=target,
                                                 checkpoint=f"{scratch}/ck")
     assert rows(got.collect()) == batch_fact
+    assert got.rdd.getNumPartitions() > 1
+    # A restart continues the table.
+    again = streams.stream_order_fact_to_database(spark, root, target=target, checkpoint=f"{scratch}/ck")
+    assert rows(again.collect()) == batch_fact
+    with pytest.raises(ValueError):
+        streams.stream_order_fact_to_database(spark, root, target=target, checkpoint=f"{scratch}/ck", reset=True)
     reset_fact_table(spark, target)
     assert read_table(spark, target).count() == 0
 
@@ -124,9 +153,43 @@ def test_live_view_resumes_after_restart(spark, data_dir, scratch):
     assert rows(lv.latest_snapshot(spark, out).collect()) == rows(want.collect())
 
 
-def test_refreshed_views_follow_sink(spark, data_dir):
+def test_events_without_a_seller_spread_over_tasks(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    sides = fs.snapshot(side_tables(spark, root), broadcast_rows=0, salts=8)
+    events = messages.decode_order_events(spark, root).withColumn("seller_id", F.lit(None).cast("string"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        fact = enrich_events(events, sides, ["order_id", "seller_city"], salt_by=("partition", "offset"))
+        assert fact.select(F.spark_partition_id()).distinct().count() > 1
+        assert fact.where("seller_city is not null").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_readers_pass_over_unfinished_snapshots(spark, scratch):
+    for number in (1, 2, 10):
+        spark.range(number).write.parquet(f"{scratch}/views/batch_id={number}")
+    os.remove(f"{scratch}/views/batch_id=10/_SUCCESS")
+    assert lv.latest_snapshot(spark, f"{scratch}/views").count() == 2
+
+
+def test_jobs_stop_on_time(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    _land(spark, root, f"{scratch}/landing", [[0, 1, 2, 3]])
+    source = read_file_stream(spark, f"{scratch}/landing/*")
+    some = streams.stream_daily_orders(spark, root, source=source, duration_seconds=8)
+    assert 0 < some.count()
+
+
+def test_refreshed_views_follow_sink(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.01"
-    frame = streams.refresh_dashboard_views(spark, root, states=["BO"])
+    folders = {"sink": f"{scratch}/sink", "checkpoint": f"{scratch}/ck"}
+    frame = streams.refresh_dashboard_views(spark, root, states=["BO"], **folders)
+    # A restart that finds no new messages still has the current views.
+    again = streams.refresh_dashboard_views(spark, root, states=["BO"], **folders)
+    assert rows(again.collect()) == rows(frame.collect())
     fact = messages.fact_from_topic(spark, root).where(F.col("customer_state") == "BO")
     top = frame.where(F.col("view") == "popular_categories").select(
         "rank", "product_category_name", "order_lines", "revenue")
