@@ -152,7 +152,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, phrase:
     confirmed = spoken.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")) \
         .filter("low < high").select("phrase")
     searched = settled(spoken.join(confirmed, "phrase").groupBy("doc_id", "version")
-                       .agg(F.collect_set("phrase").alias("phrases")))
+                       .agg(F.collect_set("phrase").alias("phrases")), release=True)
 
     def with_text(rows: DataFrame, column: str) -> DataFrame:
         wanted = small_side(rows.select("doc_id", "version"))
@@ -163,7 +163,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, phrase:
         lambda b: _locate(b, window, phrase), "key long, doc_id long, version long, start int")
     earliest = F.min("doc_id").over(Window.partitionBy("key"))
     repeats = settled(windows.withColumn("low", earliest).filter("doc_id > low")
-                      .groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts")))
+                      .groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts")), release=True)
     cut = with_text(repeats, "starts").mapInArrow(
         lambda b: _cut(b, window), "doc_id long, version long, removed long, kept_digest string")
 

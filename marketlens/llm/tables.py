@@ -34,14 +34,21 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def settled(df: DataFrame) -> DataFrame:
+def settled(df: DataFrame, release: bool = False) -> DataFrame:
     """``df`` computed once and stored in the session's checkpoint folder.
 
     Later steps reread the stored rows, so a lost executor costs a reread
-    and never a second, possibly different, computation.
+    and never a second, possibly different, computation. Spark keeps the
+    shuffle files of a finished step until its driver collects garbage;
+    ``release`` asks for that at once, before further large steps add theirs.
     """
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    shared_folder(spark)
+    stored_rows = df.checkpoint()
+    if release:
+        del df
+        spark.sparkContext._jvm.System.gc()
+    return stored_rows
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
