@@ -57,11 +57,11 @@ def test_selection_reaches_the_scan(spark, data_dir):
     from marketlens.operators.filters import apply_selection
     chosen = apply_selection(stored, ["x"], ["BO"]).select("order_id")
     plan = _plan(chosen)
-    # The state selection prunes folders; the city selection reaches the reader.
-    assert "PartitionFilters: [isnotnull(customer_state" in plan and "(customer_state" in plan
-    assert "= BO)" in plan.split("PartitionFilters")[1].split("]")[0]
-    assert "PushedFilters: [IsNotNull(customer_city), EqualTo(customer_city,x)]" in plan
-    assert "ReadSchema: struct<order_id:string,customer_city:string>" in plan
+    # Both selections reach the reader, which skips row groups by their statistics.
+    pushed = chosen._jdf.queryExecution().explainString(
+        chosen.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert "EqualTo(customer_city,x)" in pushed and "EqualTo(customer_state,BO)" in pushed
+    assert "ReadSchema: struct<order_id:string,customer_city:string,customer_state:string>" in plan
 
 
 def _made_up_events(spark, n):

@@ -169,10 +169,11 @@ def test_dashboard_selection_paths_agree(spark, root):
     from marketlens.plans import dashboard
     stored = fact_plan.order_fact_from_files(spark, root)
     assert stored.columns == [f.name for f in fixtures.schemas.FACT.fields]
-    import os
-    folders = sorted(os.listdir(stored.inputFiles()[0].rsplit("/", 2)[0].replace("file:", "")))
-    assert "customer_state=AA" in folders
-    path = stored.inputFiles()[0].rsplit("/", 2)[0].replace("file:", "")
+    path = stored.inputFiles()[0].rsplit("/", 1)[0].replace("file://", "")
+    # Within a file, rows of one state lie together.
+    for file in stored.inputFiles():
+        states = [r[0] or "" for r in spark.read.parquet(file).select("customer_state").collect()]
+        assert states == sorted(states)
     built = dashboard.dashboard_views_for_selection(spark, root, states=["AA"])
     read = dashboard.dashboard_views_for_selection(spark, root, states=["AA"], fact_path=path)
     from tests.helpers import rows
