@@ -36,7 +36,7 @@ from marketlens.llm.words import (BYTE_STEP, LOWER_CASE, UNSPACED, TextBlock, mi
 
 NGRAM = 4
 PERCENT = 85
-CANDIDATE_COST = 20
+CANDIDATE_COST = 3
 SMALL_GROUP = 16
 BLOCK_MEMBERS = 1024
 PARITY_BITS = 4096
@@ -95,7 +95,7 @@ def size_band(index: int, percent: int = PERCENT) -> Band:
             segments = strict + loose
             held = low / segments
             empty = strict * exp(-held) + 2 * loose * exp(-held) * (1 + held) if segments > 1 else 0.0
-            spare = ceil(empty + 4 * sqrt(empty)) if empty > 1e-4 else 0
+            spare = ceil(empty + 3 * sqrt(empty)) if empty > 1e-4 else 0
         strict = max(0, apart + 1 + spare - 2 * loose)
         segments = strict + loose
         cost = strict + loose * (1 + high / segments) + CANDIDATE_COST * segments * exp(-low / segments)
@@ -239,7 +239,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     left, right = sides("size", "parity")
     close = settled(pairs.join(left, "a").join(right, "b")
-                    .filter(near("size_a", "size_b", "parity_a", "parity_b")).select("a", "b").distinct(), release=True)
+                    .filter(near("size_a", "size_b", "parity_a", "parity_b")).select("a", "b").distinct())
     left, right = sides("shingles")
     return close.join(left, "a").join(right, "b").filter(similar("shingles_a", "shingles_b")) \
         .select("a", "b").distinct()
@@ -328,11 +328,11 @@ def similar_groups(documents: DataFrame, n: int = NGRAM, percent: int = PERCENT)
     repeated = keys.withColumn("low", F.min("doc_id").over(alike)) \
         .withColumn("high", F.max("doc_id").over(alike)).filter("low < high")
     groups = settled(repeated.join(classes, "doc_id")
-                     .select("key", F.col("first").alias("doc_id")).distinct(), release=True)
+                     .select("key", F.col("first").alias("doc_id")).distinct())
     counted = groups.join(groups.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1"), "key")
     wanted = small_side(settled(counted.select("doc_id").distinct()))
     sets = settled(named.join(wanted, "doc_id", "left_semi").mapInArrow(
-        lambda b: _pack_sets(b, n), "doc_id long, size long, parity binary, shingles binary"), release=True)
+        lambda b: _pack_sets(b, n), "doc_id long, size long, parity binary, shingles binary"))
 
     small = counted.filter(F.col("members") <= SMALL_GROUP).select("key", "doc_id")
     near = small.select("key", F.col("doc_id").alias("a")).join(
