@@ -1,14 +1,16 @@
-"""Mixing sources to target weights in whole blocks of words.
+"""Mixing sources to target weights, counted in words.
 
 A mix wants each source to fill a given share of the words, while small
-sources may be repeated only so often. The targets are cut into blocks of
-equal word counts, which are apportioned to the sources by the Sainte-Laguë
-method: the next block always goes to the source with the highest quotient
-target / (2 * blocks so far + 1). Blocks are dealt to the output shards in the
-order they were won, so every shard gets whole-numbered quotas in the mix's
-proportions. Which words a source's blocks hold is settled by a seeded random
-order of its documents; when a source owes more blocks than it has, the order
-starts again from the beginning.
+sources may be repeated only so often. Every source gives its target to the
+word, however small it is beside the others. Which words it gives is settled by
+a seeded random order of its documents; when it owes more words than it has, the
+order starts again from the beginning.
+
+``block_quotas`` apportions whole blocks of words to sources and shards by the
+Sainte-Laguë method: the next block always goes to the source with the highest
+quotient target / (2 * blocks so far + 1), and blocks are dealt to the shards in
+the order they were won. ``mix_sources`` settles amounts per source only and
+assigns no shards.
 """
 
 from __future__ import annotations
@@ -121,11 +123,9 @@ def mix_sources(rows: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS,
         F.xxhash64(F.lit(seed), *[rows[f"`{c}`"] for c in rows.columns]).alias("content"))
     sizes = work.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(sizes, weights, max_repeats)
-    won = block_quotas(targets, max_repeats=max_repeats).groupBy("source_rank") \
-        .agg(F.sum(F.col("blocks") * F.col("block_words")).alias("won"))
-    plan = settled(targets.join(won, "source_rank", "left").select(
+    plan = settled(targets.select(
         F.col("source").alias("_source"), "source_rank", "source_size", "target",
-        F.coalesce("won", F.lit(0)).cast("long").alias("won")))
+        F.round("target").cast("long").alias("won")))
 
     placed = _running_total(
         work.join(small_side(plan), F.col("source").eqNullSafe(F.col("_source"))),
