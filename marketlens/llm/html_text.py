@@ -42,6 +42,12 @@ FURNITURE_NAMES = frozenset(
     "pagination popup promo promotion related replies reply respond search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split())
 _NOT_ITSELF = frozenset("has no with without".split())
+# Of these, names that an article's own heading bears, and whole names that say what a part holds.
+HEADING_NAMES = frozenset("header masthead".split())
+GUEST_NAMES = frozenset("ad ads advertisement comments promo related replies sponsored".split())
+GUEST_TAGS = frozenset("aside dialog footer menu nav".split())
+# Names that on an article itself tell what stands beside it.
+LAYOUT_NAMES = frozenset("banner footer header menu nav navbar sidebar toolbar".split())
 _HOLDERS = frozenset("div section table ul ol dl header figure fieldset center blockquote".split()) \
     | ARTICLE_TAGS | FURNITURE_TAGS
 
@@ -119,16 +125,34 @@ def block_tree() -> tuple:
     return grow(table, 6)
 
 
-def _part_of(tag: str, marks: str, inside_article: bool) -> str:
-    """Whether an element opens an article part, page furniture or neither."""
+def _part_of(tag: str, marks: str, around: list[str]) -> str:
+    """Whether an element opens an article part, page furniture, guest furniture or neither.
+
+    ``around`` has the kinds of the parts that hold it. Names of wrappers often
+    tell the page's layout, so an article inside furniture is an article again;
+    only guests, such as comments and related pages, keep the articles they hold.
+    """
+    if tag == "main":
+        return "article"
+    if tag in GUEST_TAGS:
+        return "guest"
+    inside_article = "article" in around
     if tag in FURNITURE_TAGS or tag == "header" and not inside_article:
         return "furniture"
+    kind = "article" if tag in ARTICLE_TAGS else ""
+    if kind and next((k for k in reversed(around) if k in ("article", "guest")), kind) == "guest":
+        return "guest"
     for found in _MARKS.finditer(marks) if marks and tag not in ("body", "html") else ():
         for name in (found[2] or found[3] or found[4] or "").lower().split():
             pieces = re.split(r"[^a-z]+", name)
-            if pieces[0] not in _NOT_ITSELF and FURNITURE_NAMES.intersection(pieces):
-                return "furniture"
-    return "article" if tag in ARTICLE_TAGS else ""
+            known = FURNITURE_NAMES.intersection(pieces)
+            if inside_article:
+                known -= HEADING_NAMES
+            if kind:
+                known -= LAYOUT_NAMES
+            if pieces[0] not in _NOT_ITSELF and known:
+                return "guest" if name in GUEST_NAMES else "furniture"
+    return kind
 
 
 def text_blocks_of(html: str) -> list[Block]:
@@ -142,9 +166,9 @@ def text_blocks_of(html: str) -> list[Block]:
     def close() -> None:
         text = " ".join("".join(p for p, _ in pieces).split())
         if text:
-            kinds = {kind for _, kind in open_parts}
+            kinds = [kind for _, kind in open_parts if kind]
             blocks.append(Block(text, text.count(" ") + 1, sum(len(p.split()) for p, link in pieces if link),
-                                "article" in kinds, "furniture" in kinds, heading))
+                                "article" in kinds, bool(kinds) and kinds[-1] != "article", heading))
         pieces.clear()
 
     for found in _TAG.finditer(html):
@@ -164,7 +188,7 @@ def text_blocks_of(html: str) -> list[Block]:
         if tag in _HOLDERS:
             linked = False
             if not found[1]:
-                open_parts.append((tag, _part_of(tag, found[3], any(k == "article" for _, k in open_parts))))
+                open_parts.append((tag, _part_of(tag, found[3], [kind for _, kind in open_parts])))
             else:
                 for i in range(len(open_parts) - 1, -1, -1):
                     if open_parts[i][0] == tag:
