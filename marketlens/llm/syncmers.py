@@ -3,14 +3,15 @@
 A substring of ``K`` bytes is a closed syncmer when its smallest inner
 substring of ``S`` bytes lies at its first or last place. That depends on the
 substring alone, so an edit elsewhere in a text neither adds nor removes
-anchors. A fingerprint keeps the anchors with the smallest hashes together with
-their places; two texts are alike as far as they share anchors whose places
-are shifted by the same distance.
+anchors. A fingerprint keeps the anchors with the smallest hashes in the order
+of their places; two texts are alike as far as they share anchors in the same
+order, however much text stands between them.
 """
 
 from __future__ import annotations
 
 from base64 import b64decode, b64encode
+from bisect import bisect_left
 from hashlib import blake2b
 
 import numpy as np
@@ -23,9 +24,6 @@ from marketlens.llm.words import mix, text_blocks
 K = 16
 S = 8
 ANCHORS = 64
-PLACE_UNIT = 16
-SHIFT_TOLERANCE = 2
-_ANCHOR = np.dtype([("hash", "<u4"), ("place", "<u2")])
 
 
 def closed_syncmers(data: np.ndarray, k: int = K, s: int = S) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +48,7 @@ def closed_syncmers(data: np.ndarray, k: int = K, s: int = S) -> tuple[np.ndarra
 
 
 def _fingerprint(data: np.ndarray) -> str:
-    """The anchors with the smallest hashes, by hash; short texts are one anchor as a whole."""
+    """The anchors with the smallest hashes, by place; short texts are one anchor as a whole."""
     place, hashes = closed_syncmers(data)
     if not len(place):
         if not len(data):
@@ -58,30 +56,28 @@ def _fingerprint(data: np.ndarray) -> str:
         place = np.zeros(1, dtype=np.int64)
         hashes = np.frombuffer(blake2b(data.tobytes(), digest_size=8).digest(), np.uint64)
     values, first = np.unique(hashes >> np.uint64(32), return_index=True)
-    anchors = np.zeros(min(ANCHORS, len(values)), dtype=_ANCHOR)
-    anchors["hash"] = values[:ANCHORS]
-    anchors["place"] = (place[first[:ANCHORS]] // PLACE_UNIT) & 0xFFFF
-    return b64encode(anchors.tobytes()).decode()
+    anchors = values[:ANCHORS][np.argsort(first[:ANCHORS])]
+    return b64encode(anchors.astype("<u4").tobytes()).decode()
 
 
 def _likeness(one: str | None, two: str | None) -> float:
-    """Share of anchors two fingerprints have in common at one common shift."""
+    """Share of anchors two fingerprints have in common in the same order."""
     if one is None or two is None:
         return 0.0
     if one == two:
         return 1.0
-    x, y = (np.frombuffer(b64decode(f), _ANCHOR) for f in (one, two))
+    x, y = (np.frombuffer(b64decode(f), "<u4") for f in (one, two))
     if not len(x) or not len(y):
         return 0.0
     # A full fingerprint says nothing about anchors above its largest hash.
-    top = min(a["hash"][-1] if len(a) == ANCHORS else 0xFFFFFFFF for a in (x, y))
-    x, y = x[x["hash"] <= top], y[y["hash"] <= top]
-    _, i, j = np.intersect1d(x["hash"], y["hash"], assume_unique=True, return_indices=True)
-    if not len(i):
-        return 0.0
-    shift = np.sort((x["place"][i].astype(np.int64) - y["place"][j]) & 0xFFFF)
-    reach = np.searchsorted(shift, shift + 2 * SHIFT_TOLERANCE, "right") - np.arange(len(shift))
-    return float(2 * reach.max() / (len(x) + len(y)))
+    top = min(a.max() if len(a) == ANCHORS else 0xFFFFFFFF for a in (x, y))
+    x, y = x[x <= top], y[y <= top]
+    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+    ends: list[int] = []  # the lowest place at which a rising chain of each length can end
+    for place in j[np.argsort(i)].tolist():
+        at = bisect_left(ends, place)
+        ends[at:at + 1] = [place]
+    return 2 * len(ends) / (len(x) + len(y))
 
 
 def fingerprint(text: Column) -> Column:
