@@ -30,7 +30,7 @@ TIME_FIELDS = ["order_purchase_timestamp", "order_delivered_customer_date",
 ITEM_FIELD = "order_item_id"
 
 WHOLE_TEXT_PATTERN = r"^-?[0-9]+(\.0*)?\z"
-END_KEY = "end_of_message"
+DIGEST_KEY = "order_id"  # any known key will do
 NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
 
 
@@ -44,15 +44,17 @@ def parse_message(text: Column) -> Column:
 
     JSON blanks may surround the object; of a repeated key the last value
     counts. Empty, truncated and non-object messages give NULL, and so does
-    any other text after the closing brace: the message is parsed as a member
-    of an outer object, whose own last key is only found if the message ends
-    where its object ends.
+    any other text after the closing brace: the message is parsed as the first
+    member of an array whose second and last member names the message's own
+    SHA-256 digest, which no text inside the message can imitate.
     """
-    fields = ", ".join(f"{name} variant" for name in schemas.EVENT_FIELDS)
-    outer = F.concat(F.lit('{"message": '), text, F.lit(f', "{END_KEY}": 1}}'))
-    parsed = F.from_json(outer, f"message struct<{fields.replace(' variant', ': variant')}>, {END_KEY} int")
-    whole = F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")) & (parsed[END_KEY] == 1)
-    return F.when(whole, parsed["message"])
+    fields = ", ".join(f"{name}: variant" for name in schemas.EVENT_FIELDS)
+    digest = F.sha2(text, 256)
+    closed = F.concat(F.lit("["), text, F.lit(f', {{"{DIGEST_KEY}": "'), digest, F.lit('"}]'))
+    parsed = F.from_json(closed, f"array<struct<{fields}>>")
+    last = F.try_variant_get(F.get(parsed, F.lit(1))[DIGEST_KEY], "$", "string")
+    whole = F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")) & (F.size(parsed) == 2) & (last == digest)
+    return F.when(whole, F.get(parsed, F.lit(0)))
 
 
 def _node_name(field: str) -> str:

@@ -36,7 +36,12 @@ class Ledger:
         return sorted(n for n in names if store.exists(hadoop.Path(f"{self.log}/entries/{n}/_SUCCESS")))
 
     def append(self, messages: DataFrame, enrich: Callable[[DataFrame], DataFrame]) -> None:
-        """Add the fact rows of all ``messages`` that are not in the sink yet."""
+        """Add the fact rows of all ``messages`` that are not in the sink yet.
+
+        A message that comes twice in ``messages`` (say, from two overlapping
+        exports of the topic) counts once.
+        """
+        messages = messages.dropDuplicates(MESSAGE)
         done = [f"{self.log}/ids/{name}" for name in self._entries()]
         if done:
             seen = messages.sparkSession.read.parquet(*done)

@@ -139,6 +139,15 @@ def test_odd_messages(spark):
                        5: "no_order_id", 6: "unparseable", 7: "unparseable", 8: "unparseable"}
 
 
+def test_text_after_the_object_breaks_a_message(spark):
+    bodies = ['{"order_id":"a"}, "z": 1', '{"order_id":"a"}, "message": {"order_id":"b"}',
+              '{"order_id":"a"}, "end_of_message": 1} junk', '{"order_id":"a"}, {"order_id":"b"}] junk',
+              '{"order_id":"a"}, {"order_id":"b"}', '{"order_id":"a","order_id":"b"} \r\n']
+    topic = _topic(spark, bodies)
+    assert [r.order_id for r in msg.decode_events(topic).orderBy("offset").collect()] == [None] * 5 + ["b"]
+    assert {r.offset: r.reason for r in msg.quarantine(topic).collect()} == dict.fromkeys(range(5), "unparseable")
+
+
 def py_reason(raw):
     """The quarantine rule, written directly in Python."""
     obj = _load(raw)

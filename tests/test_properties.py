@@ -32,6 +32,11 @@ VALUES = st.one_of(
 )
 
 
+# Text that must not follow a message's closing brace.
+AFTER_THE_OBJECT = [', "z": 1', ', "message": {"order_id":"b"}', ', "end_of_message": 1} junk', "]", "}", " x",
+                    ', {"order_id": "b"}', ', {"order_id": "b"}] junk', ",", "{}", " \n"]
+
+
 @st.composite
 def message(draw):
     fields = {}
@@ -41,6 +46,8 @@ def message(draw):
     text = json.dumps(fields, allow_nan=True)
     if draw(st.integers(0, 9)) == 0:
         text = text[: draw(st.integers(0, len(text)))]
+    if draw(st.integers(0, 4)) == 0:
+        text += draw(st.sampled_from(AFTER_THE_OBJECT))
     return text
 
 
