@@ -65,10 +65,10 @@ class SideTables:
         )
 
 
-def clean_reviews(reviews: DataFrame) -> DataFrame:
-    """review_id, order_id and the score as a whole number or NULL."""
+def clean_reviews(reviews: DataFrame, *keep: str) -> DataFrame:
+    """review_id, order_id and the score as a whole number or NULL, with the columns ``keep``."""
     return reviews.select("review_id", "order_id",
-                          C.review_score_int("review_score").alias("review_score"))
+                          C.review_score_int("review_score").alias("review_score"), *keep)
 
 
 # Side tables and the fact columns each one provides.
@@ -77,6 +77,8 @@ SIDE_COLUMNS = {
     "products": ("product_id", ["product_category_name"]),
     "sellers": ("seller_id", ["seller_city", "seller_state"]),
 }
+
+
 def needs_side(side: str, columns: list[str] | None) -> bool:
     """Whether a fact with ``columns`` (None: all) reads columns of ``side``."""
     return columns is None or any(c in columns for c in SIDE_COLUMNS[side][1])
@@ -120,7 +122,8 @@ def _join_side(fact: DataFrame, sides: SideTables, name: str,
 def enrich_events(events: DataFrame, sides: SideTables,
                   columns: list[str] | None = None,
                   salt_by: tuple[str, ...] = (),
-                  joined: tuple[str, ...] = ()) -> DataFrame:
+                  joined: tuple[str, ...] = (),
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Events -> order fact (17 columns in sink order, or ``columns`` of them).
 
     Reviews are joined first: events built from the exports are already
@@ -134,8 +137,8 @@ def enrich_events(events: DataFrame, sides: SideTables,
 
     Sides with hot keys (see ``SideTables.hot_keys``) are joined on the key
     and a salt drawn from ``salt_by``, columns that tell events apart (a
-    message's partition and offset). Extra event columns are allowed and
-    dropped from the result. ``joined`` names sides whose columns the
+    message's partition and offset). Extra columns of events and sides are
+    allowed; only those named in ``keep`` reach the result. ``joined`` names sides whose columns the
     events already carry (joined earlier, e.g. at the order level), or
     "reviews" when the caller's result does not depend on the grain.
     """
@@ -151,4 +154,4 @@ def enrich_events(events: DataFrame, sides: SideTables,
         "order_date": C.order_date().alias("order_date"),
         "total_price": C.total_price().alias("total_price"),
     }
-    return fact.select(*[derived.get(c, F.col(c)) for c in wanted])
+    return fact.select(*[derived.get(c, F.col(c)) for c in wanted], *keep)

@@ -108,4 +108,7 @@ FACT = _schema(
 
 FACT_COLUMNS = [f.name for f in FACT.fields]
 
+# The enriched order history: the fact's columns without the review score.
+HISTORY = T.StructType([f for f in FACT.fields if f.name != "review_score"])
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
