@@ -40,9 +40,9 @@ SAMPLE_ROUNDS = 12
 PASSES = 2
 PRIOR_TOKENS = 100.0     # weight of a word's overall frequency in each state's emissions
 STRETCH = 128            # tokens that training follows at a time
-STRETCHES = 4096
-TEXT_BYTES = 8 << 20
-KEPT_COUNTS = 4_000_000  # distinct words a task holds before it passes their counts on
+STRETCHES = 2048
+TEXT_BYTES = 4 << 20
+KEPT_COUNTS = 1_000_000  # distinct words a task holds before it passes their counts on
 FIXED_POINT = 1024       # expected counts travel as whole numbers, which add up alike in any order
 END_TOKEN = 0            # the hash of the end token
 
