@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import join_components
-from marketlens.llm.tables import packed, read_table, settled, small_side
+from marketlens.llm.tables import packed, read_table, settled, small_side, stored
 from marketlens.llm.words import (BYTE_STEP, LOWER_CASE, UNSPACED, TextBlock, mix, ngram_hashes,
                                   text_blocks, words_of)
 
@@ -327,8 +327,9 @@ def similar_groups(documents: DataFrame, n: int = NGRAM, percent: int = PERCENT)
     alike = Window.partitionBy("key")
     repeated = keys.withColumn("low", F.min("doc_id").over(alike)) \
         .withColumn("high", F.max("doc_id").over(alike)).filter("low < high")
-    groups = settled(repeated.join(classes, "doc_id")
-                     .select("key", F.col("first").alias("doc_id")).distinct())
+    # Written as Parquet: these are many narrow rows, which take far more room in a checkpoint.
+    groups = stored(repeated.join(classes, "doc_id")
+                    .select("key", F.col("first").alias("doc_id")).distinct(), "segment-groups")
     counted = groups.join(groups.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1"), "key")
     wanted = small_side(settled(counted.select("doc_id").distinct()))
     sets = settled(named.join(wanted, "doc_id", "left_semi").mapInArrow(
@@ -337,7 +338,7 @@ def similar_groups(documents: DataFrame, n: int = NGRAM, percent: int = PERCENT)
     small = counted.filter(F.col("members") <= SMALL_GROUP).select("key", "doc_id")
     near = small.select("key", F.col("doc_id").alias("a")).join(
         small.select("key", F.col("doc_id").alias("b")), "key").filter("a < b").select("a", "b").distinct()
-    large = settled(counted.filter(F.col("members") > SMALL_GROUP))
+    large = stored(counted.filter(F.col("members") > SMALL_GROUP), "large-groups")
     described = sets.select("doc_id", "size", "parity")
 
     # One group for each document is enough to connect most of a large family of copies.
