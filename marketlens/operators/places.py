@@ -11,10 +11,11 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.functions import columns as C
 from marketlens.operators.joins import broadcast_if_small
 
 CITY, STATE = "_city", "_state"
@@ -60,3 +61,34 @@ def match_places(customers: DataFrame, sellers: DataFrame, places: DataFrame) ->
     known = known_spellings(people.select(CITY, STATE), places)
     return people.join(known, [CITY, STATE], "left").select(
         "role", "id", F.col(STATE).alias("state"), "place_city", "latitude", "longitude")
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def distance_km(latitude: Column, longitude: Column, other_latitude: Column, other_longitude: Column) -> Column:
+    """Great-circle distance between two points given in degrees."""
+    north, east = F.radians(other_latitude - latitude), F.radians(other_longitude - longitude)
+    chord = F.pow(F.sin(north / 2), 2) + \
+        F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude)) * F.pow(F.sin(east / 2), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(chord > 1, 1.0).otherwise(chord)))
+
+
+def delivery_by_distance(history: DataFrame, matched: DataFrame, step_km: int = 100) -> DataFrame:
+    """Freight, delivery time and lateness of order lines by the distance from seller to customer.
+
+    ``matched`` comes from ``match_places``. Lines whose distance is unknown form a row of their own.
+    """
+    def side(role: str) -> DataFrame:
+        return matched.where(F.col("role") == role).select(
+            F.col("id").alias(f"{role}_id"), F.col("latitude").alias(f"{role}_lat"), F.col("longitude").alias(f"{role}_lon"))
+
+    away = distance_km(*(F.col(c) for c in ("seller_lat", "seller_lon", "customer_lat", "customer_lon")))
+    delivered = F.col("order_delivered_customer_date").isNotNull()
+    late = F.when(delivered, F.coalesce(C.is_late(), F.lit(False)).cast("int"))
+    lines = (history.where(F.col("order_item_id").isNotNull())
+             .join(side("customer"), "customer_id", "left").join(side("seller"), "seller_id", "left"))
+    return lines.groupBy((F.floor(away / step_km) * step_km).cast("int").alias("distance_km")).agg(
+        F.count(F.lit(1)).alias("order_lines"),
+        F.try_divide(F.sum("freight_value").cast("double"), F.count("freight_value")).alias("avg_freight"),
+        F.avg(C.delivery_days(purchased_on=C.order_date())).alias("avg_delivery_days"), F.avg(late).alias("late_share"))

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.config import new_run_dir
-from marketlens.operators import baskets, customers, history, places
+from marketlens.functions import columns as C
+from marketlens.operators import baskets, comments, customers, delivery_forecast, history, places
 from marketlens.operators.enrich import enrich_events
+from marketlens.operators.events import order_events
 from marketlens.operators.messages import decode_events
 from marketlens.plans.fact import FACT_CTES, side_tables
 from marketlens.plans.messages import TOPIC_EVENTS_CTE
@@ -175,3 +177,95 @@ SELECT product_a, product_b, orders_together, a.orders AS orders_a, b.orders AS
        CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM baskets)
          / (CAST(a.orders AS DOUBLE) * b.orders) AS lift
 FROM pairs JOIN sold a ON product_a = a.product_id JOIN sold b ON product_b = b.product_id"""
+
+
+def customer_value_segments(spark: SparkSession, root: str, source: DataFrame | None = None) -> DataFrame:
+    """Every customer with scores for how recently, how often and for how much they bought."""
+    people = customers.purchase_totals(history_events(spark, root, source), Exports(spark, root).customers)
+    out = write_parquet(people, new_run_dir(spark, "purchase_totals"))
+    return customers.value_segments(spark.read.schema(people.schema).parquet(out))
+
+
+CUSTOMER_VALUE_SEGMENTS_SQL = "WITH " + HISTORY_CTES + """,
+people AS (
+  SELECT c.customer_unique_id, max(h.order_date) AS last_order, count(DISTINCT h.order_id) AS orders,
+         CAST(sum(h.total_price) AS DECIMAL(23,2)) AS revenue
+  FROM history h JOIN customer_profiles c ON h.customer_id = c.customer_id GROUP BY c.customer_unique_id
+)
+SELECT *,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_order NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS revenue_score
+FROM people"""
+
+
+def delivery_by_distance(spark: SparkSession, root: str, source: DataFrame | None = None) -> DataFrame:
+    """How freight, delivery time and lateness grow with the distance from seller to customer."""
+    return places.delivery_by_distance(history_events(spark, root, source), match_city_places(spark, root))
+
+
+DELIVERY_BY_DISTANCE_SQL = "WITH " + HISTORY_CTES + "," + PLACES_CTES + """,
+measured AS (
+  SELECT e.*, CAST(floor(2 * 6371 * asin(sqrt(
+           sin(radians(c.latitude - s.latitude) / 2) ** 2
+           + cos(radians(s.latitude)) * cos(radians(c.latitude)) * sin(radians(c.longitude - s.longitude) / 2) ** 2
+         )) / 100) * 100 AS INTEGER) AS distance_km,
+         CAST(order_delivered_customer_date AS DATE) AS delivered, CAST(order_estimated_delivery_date AS DATE) AS promised
+  FROM history_events e
+  LEFT JOIN matched c ON c.role = 'customer' AND c.id = e.customer_id
+  LEFT JOIN matched s ON s.role = 'seller' AND s.id = e.seller_id
+  WHERE e.order_item_id IS NOT NULL
+)
+SELECT distance_km, count(*) AS order_lines, avg(CAST(freight_value AS DOUBLE)) AS avg_freight,
+       avg(date_diff('day', CAST(order_purchase_timestamp AS DATE), delivered)) AS avg_delivery_days,
+       avg(CASE WHEN delivered IS NOT NULL THEN CASE WHEN delivered > promised THEN 1 ELSE 0 END END) AS late_share
+FROM measured GROUP BY distance_km"""
+
+
+def complaint_words_by_category(spark: SparkSession, root: str, source: DataFrame | None = None) -> DataFrame:
+    """Which words in review comments go with low scores in each product category."""
+    categories = enrich_events(history_events(spark, root, source), side_tables(spark, root),
+                               ["order_id", "product_category_name"], joined=("reviews",))
+    return comments.words_by_category(Exports(spark, root).reviews, categories)
+
+
+# Words of ASCII texts and composed accents.
+COMPLAINT_WORDS_BY_CATEGORY_SQL = "WITH " + HISTORY_CTES + """,
+scored AS (
+  SELECT row_number() OVER () AS review, * FROM (
+    SELECT DISTINCT * REPLACE (CASE WHEN regexp_full_match(trim(review_score), '[0-9]+')
+                                    THEN TRY_CAST(trim(review_score) AS INTEGER) END AS review_score), review_score AS written
+    FROM order_reviews) r WHERE review_score IS NOT NULL
+),
+placed AS (
+  SELECT s.*, h.product_category_name FROM scored s
+  LEFT JOIN (SELECT DISTINCT order_id, product_category_name FROM history) h ON s.order_id = h.order_id
+),
+means AS (SELECT product_category_name, avg(review_score) AS mean FROM placed GROUP BY 1),
+spoken AS (
+  SELECT DISTINCT product_category_name, review, review_score, nfc_normalize(lower(unnest(
+           regexp_extract_all(coalesce(review_comment_title, '') || ' ' || coalesce(review_comment_message, ''),
+                              '\\p{L}[\\p{L}\\p{M}]*')))) AS word
+  FROM placed
+)
+SELECT w.product_category_name, word, count(*) AS reviews, avg(review_score) AS avg_review_score,
+       avg(review_score) - any_value(m.mean) AS score_gap
+FROM spoken w JOIN means m ON w.product_category_name IS NOT DISTINCT FROM m.product_category_name
+GROUP BY 1, 2"""
+
+
+def _routes(events: DataFrame, spark: SparkSession, root: str, *keep: str) -> DataFrame:
+    """One row per order of ``events`` with the states it goes from and to; of several sellers, the first by state."""
+    placed = enrich_events(events, side_tables(spark, root), ["order_id", *delivery_forecast.ROUTE],
+                           joined=("reviews",), keep=keep)
+    return placed.groupBy("order_id").agg(*[F.min(c).alias(c) for c in (*delivery_forecast.ROUTE, *keep)])
+
+
+def predict_delivery_days(spark: SparkSession, root: str, source: DataFrame | None = None) -> DataFrame:
+    """How many days each order on the topic will take from purchase to delivery."""
+    ex = Exports(spark, root)
+    live = history.latest_messages(_topic(spark, root, source), history.LINE_KEY)
+    live = spark.read.parquet(write_parquet(live, new_run_dir(spark, "topic_lines")))
+    past = order_events(ex.orders, ex.lines).join(live.select("order_id").distinct(), "order_id", "left_anti") \
+        .withColumn("delivery_days", C.delivery_days(purchased_on=C.order_date())).where("delivery_days IS NOT NULL")
+    return delivery_forecast.predict_days(_routes(past, spark, root, "delivery_days"), _routes(live, spark, root))

@@ -12,8 +12,10 @@ from itertools import combinations
 import pytest
 
 from marketlens import schemas
-from marketlens.operators import baskets, customers, history, places
+from marketlens.operators import baskets, comments, customers, delivery_forecast, history, places
+from marketlens.operators.ranks import smaller_rows
 from marketlens.plans import history as plans
+from marketlens.sources.exports import Exports
 from tests.helpers import duck_over, duck_rows, rows
 
 CASES = {
@@ -21,6 +23,9 @@ CASES = {
     "overdue_orders": (plans.overdue_orders, plans.OVERDUE_ORDERS_SQL),
     "match_city_places": (plans.match_city_places, plans.MATCH_CITY_PLACES_SQL),
     "customer_cohort_retention": (plans.customer_cohort_retention, plans.CUSTOMER_COHORT_RETENTION_SQL),
+    "customer_value_segments": (plans.customer_value_segments, plans.CUSTOMER_VALUE_SEGMENTS_SQL),
+    "delivery_by_distance": (plans.delivery_by_distance, plans.DELIVERY_BY_DISTANCE_SQL),
+    "complaint_words_by_category": (plans.complaint_words_by_category, plans.COMPLAINT_WORDS_BY_CATEGORY_SQL),
     "products_bought_together": (plans.products_bought_together, plans.PRODUCTS_BOUGHT_TOGETHER_SQL),
 }
 
@@ -121,3 +126,48 @@ def test_retention_of_a_small_cohort(spark):
     found = customers.cohort_retention(purchases, people)
     assert rows(found.collect()) == rows([(date(2025, 12, 1), 0, 2, 2, 1.0), (date(2025, 12, 1), 2, 1, 2, 0.5),
                                           (date(2026, 2, 1), 0, 1, 1, 1.0)])
+
+
+def test_ranks_over_many_tasks(spark):
+    draw = random.Random(2)
+    values = [draw.choice([None, *range(40)]) for _ in range(900)]
+    found = smaller_rows(spark.createDataFrame([(v,) for v in values], "v int"), "v")
+    numbers = [-1 if v is None else v for v in values]
+    assert {r.v: r.smaller for r in found.collect()} == {
+        v: sum(n < (-1 if v is None else v) for n in numbers) for v in set(values)}
+
+
+def test_distances_on_the_globe(spark):
+    points = spark.createDataFrame([(0.0, 0.0, 0.0, 180.0), (52.52, 13.405, 48.8566, 2.3522), (1.0, 2.0, 1.0, 2.0),
+                                    (None, 2.0, 1.0, 2.0)], "a double, b double, c double, d double")
+    found = [r[0] for r in points.select(places.distance_km(*[points[c] for c in "abcd"])).collect()]
+    assert found[3] is None and [round(f) for f in found[:3]] == [20015, 877, 0]
+
+
+def test_words_of_comments():
+    words = comments.comment_words("N\u00c3O gostei, n\u00e3o!", "na\u0303o 2x GOSTEI\r\nd'agua \u0301x", None)
+    assert words == ["agua", "d", "gostei", "n\u00e3o", "x"]
+
+
+def test_forecasts_beat_a_constant_and_follow_a_slower_state(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.1"
+    forecast = plans.predict_delivery_days(spark, root).toPandas().set_index("order_id").predicted_days
+    latest = history.latest_messages(Exports(spark, root).topic, ["order_id"]).toPandas().set_index("order_id")
+    assert set(forecast.index) == set(latest.index) and forecast.notna().all()
+    took = (latest.order_delivered_customer_date.dt.normalize() - latest.order_purchase_timestamp.dt.normalize()).dt.days
+    past = Exports(spark, root).orders.selectExpr(
+        "datediff(order_delivered_customer_date, order_purchase_timestamp) AS d").dropna().toPandas().d
+    known = took.dropna()
+    error = (forecast[known.index] - known).abs().mean()
+    assert error <= 1.02 * (past.median() - known).abs().mean()
+
+    # The same forecasts after every delivery to one state took 20 days longer.
+    def route(i, days):
+        return (f"o{i}", "AA" if i % 2 else "BB", ["XX", "YY", None][i % 3], days)
+
+    schema = "order_id string, customer_state string, seller_state string, delivery_days int"
+    orders = spark.createDataFrame([route(i, 0) for i in range(12)] + [("lost", None, None, 0)], schema)
+    before, after = (delivery_forecast.predict_days(spark.createDataFrame(
+        [route(i, 5 + i % 7 + late * (i % 2)) for i in range(240)], schema), orders).toPandas() for late in (0, 20))
+    grown = (after.set_index("order_id") - before.set_index("order_id")).predicted_days
+    assert all(grown[f"o{i}"] == (20 if i % 2 else 0) for i in range(12)) and len(grown) == 13
