@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import packed, read_table, settled, small_side, unit_hash, word_count
+from marketlens.llm.tables import contents, packed, read_table, settled, small_side, unit_hash, word_count
 
 DEFAULT_WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
@@ -120,7 +120,7 @@ def mix_sources(rows: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS,
     work = rows.select(
         packed(rows, *made).alias("row"), F.col("source"),
         F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("words"),
-        F.xxhash64(F.lit(seed), *[rows[f"`{c}`"] for c in rows.columns]).alias("content"))
+        F.xxhash64(F.lit(seed), *contents(rows)).alias("content"))
     sizes = work.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(sizes, weights, max_repeats)
     plan = settled(targets.select(

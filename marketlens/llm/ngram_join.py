@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import join_components
-from marketlens.llm.tables import packed, read_table, settled, small_side, stored
+from marketlens.llm.tables import contents, packed, read_table, settled, small_side, stored
 from marketlens.llm.words import (BYTE_STEP, LOWER_CASE, UNSPACED, TextBlock, mix, ngram_hashes,
                                   text_blocks, words_of)
 
@@ -365,7 +365,7 @@ def drop_near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> Dat
     repeated = groups.filter("n_shingles > 0 and doc_id is not null").groupBy("doc_id").count().filter("count > 1")
     aside = small_side(settled(copies.select("doc_id").union(repeated.select("doc_id")).distinct()))
     again = small_side(settled(repeated.join(copies, "doc_id", "left_anti").select("doc_id")))
-    content = F.xxhash64(*[documents[f"`{c}`"] for c in documents.columns])
+    content = F.xxhash64(*contents(documents))
     first = documents.select(packed(documents).alias("row"), content.alias("content"), "doc_id") \
         .join(again, "doc_id", "left_semi") \
         .groupBy("doc_id").agg(F.min_by("row", "content").alias("row")).select("row.*")

@@ -68,6 +68,12 @@ def packed(df: DataFrame, *made: str) -> Column:
     return F.struct(*[df[f"`{name}`"] for name in df.columns if name not in made])
 
 
+def contents(df: DataFrame) -> list[Column]:
+    """All columns of ``df`` in a form that can be hashed: those that hold maps as JSON text."""
+    return [F.to_json(df[f"`{f.name}`"]) if "map<" in f.dataType.simpleString() else df[f"`{f.name}`"]
+            for f in df.schema.fields]
+
+
 def word_count(text: Column) -> Column:
     """Number of words (runs without blanks) in a text; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")

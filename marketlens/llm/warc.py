@@ -84,15 +84,21 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
     html = F.coalesce(F.col("html"), F.lit(""))
     keyed = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html")) \
         .withColumn("payload_key", F.sha2("html", 256))
-    first = keyed.filter(F.octet_length("html") >= least_revisit_bytes).groupBy("payload_key") \
-        .agg(F.min("page_id").alias("refers_to"), F.count("*").alias("times")).filter("times > 1")
+    # Records are named by page_id, and those that repeat one by a number as well.
+    name = F.concat(F.col("page_id"), F.when(F.col("copy") > 0, F.concat(F.lit(":"), "copy")).otherwise(""))
+    number = F.row_number().over(Window.partitionBy("page_id").orderBy("url", "payload_key")) - 1
+    names = keyed.select("page_id", "url", "payload_key", F.octet_length("html").alias("size")) \
+        .withColumn("copy", number)
+    first = names.filter(F.col("size") >= least_revisit_bytes).groupBy("payload_key").agg(
+        F.min_by(name, F.when(F.col("page_id").isNotNull(), F.struct("page_id", "copy"))).alias("refers_to"),
+        F.count("*").alias("times")).filter("times > 1")
     cuts = range_cuts(pages, "page_id", min(MOST_RANGES, pages.count() // PAGES_PER_RANGE + 1))
     same = Window.partitionBy("range", "page_id").orderBy("url", "payload_key")
     ranged = keyed.join(small_side(first.select("payload_key", "refers_to")), "payload_key", "left") \
         .withColumn("range", range_number(F.col("page_id"), cuts)) \
         .repartition("range").withColumn("copy", F.row_number().over(same) - 1) \
-        .withColumn("refers_to", F.when((F.col("refers_to") != F.col("page_id")) | (F.col("copy") > 0)
-                                        | F.col("page_id").isNull(), F.col("refers_to"))) \
+        .withColumn("refers_to", F.when(F.col("page_id").isNull() | (F.col("refers_to") != name),
+                                        F.col("refers_to"))) \
         .sortWithinPartitions("range", "page_id", "copy")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
