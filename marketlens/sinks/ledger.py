@@ -5,17 +5,45 @@ from __future__ import annotations
 from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.schemas import FACT, FACT_COLUMNS
 from marketlens.sinks.parquet import write_fact
 
 MESSAGE = ["partition", "offset"]
+OFFSETS_PER_SPAN = 1_000_000
+
+
+def _span() -> Column:
+    return F.floor(F.col("offset") / OFFSETS_PER_SPAN).alias("span")
+
+
+def message_ranges(messages: DataFrame) -> DataFrame:
+    """The messages' offsets as ranges (partition, span, first, last), none reaching over a span's end.
+
+    A topic is mostly read without gaps, so a span of offsets is one row. Only
+    in a span with gaps each message has a row of its own.
+    """
+    ids = messages.select("partition", _span(), "offset").distinct()
+    spans = ids.groupBy("partition", "span").agg(
+        F.min("offset").alias("first"), F.max("offset").alias("last"), F.count(F.lit(1)).alias("held"))
+    whole = F.col("held") == F.col("last") - F.col("first") + 1
+    single = ids.join(spans.where(~whole).select("partition", "span"), ["partition", "span"]) \
+        .select("partition", "span", F.col("offset").alias("first"), F.col("offset").alias("last"))
+    return spans.where(whole).drop("held").unionByName(single)
+
+
+def without(messages: DataFrame, seen: DataFrame) -> DataFrame:
+    """``messages`` that lie in none of the ranges ``seen``."""
+    known = seen.select(*[F.col(c).alias(f"_{c}") for c in ("partition", "span", "first", "last")])
+    inside = (F.col("partition") == F.col("_partition")) & (F.floor(F.col("offset") / OFFSETS_PER_SPAN) == F.col("_span")) \
+        & F.col("offset").between(F.col("_first"), F.col("_last"))
+    return messages.join(known, inside, "left_anti")
 
 
 class Ledger:
-    """Fact rows in ``sink`` and, in ``log``, the messages behind them.
+    """Fact rows in ``sink`` and, in ``log``, the messages behind them, as ranges of offsets.
 
     An append writes its rows to a folder of their own, then its message ids,
     and last a one-file entry that names both. Only entries count: whatever a
@@ -44,10 +72,9 @@ class Ledger:
         messages = messages.dropDuplicates(MESSAGE)
         done = [f"{self.log}/ids/{name}" for name in self._entries()]
         if done:
-            seen = messages.sparkSession.read.parquet(*done)
-            messages = messages.join(seen, MESSAGE, "left_anti").select(*messages.columns)
+            messages = without(messages, messages.sparkSession.read.parquet(*done))
         name = uuid4().hex
-        messages.select(*MESSAGE).distinct().write.parquet(f"{self.log}/ids/{name}")
+        message_ranges(messages).write.parquet(f"{self.log}/ids/{name}")
         write_fact(enrich(messages), f"{self.sink}/{name}")
         messages.sparkSession.range(1).coalesce(1).select(F.lit(name).alias("name")) \
             .write.parquet(f"{self.log}/entries/{name}")

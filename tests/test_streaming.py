@@ -9,6 +9,7 @@ from marketlens.operators import views
 from marketlens.operators.enrich import enrich_events
 from marketlens.plans import messages, streams
 from marketlens.plans.fact import side_tables
+from marketlens.sinks import ledger
 from marketlens.sinks.jdbc import derby_target, read_table, reset_fact_table
 from marketlens.sinks.parquet import read_fact
 from marketlens.sources.exports import Exports
@@ -76,6 +77,17 @@ def test_catch_up_runs_never_double(spark, data_dir, scratch, batch_fact):
     assert rows(again.collect()) == batch_fact
 
 
+def test_messages_are_remembered_as_ranges(spark, monkeypatch):
+    monkeypatch.setattr(ledger, "OFFSETS_PER_SPAN", 10)
+    seen = [(0, i) for i in range(3, 25)] + [(1, i) for i in (0, 1, 5, 9, 10, 11)]
+    topic = spark.createDataFrame([(p, i) for p in (0, 1, 2) for i in range(30)], "partition int, offset bigint")
+    ranges = ledger.message_ranges(spark.createDataFrame(seen * 2, topic.schema))
+    assert rows(ranges.collect()) == rows(
+        [(0, 0, 3, 9), (0, 1, 10, 19), (0, 2, 20, 24), (1, 1, 10, 11), *((1, 0, i, i) for i in (0, 1, 5, 9))])
+    new = {tuple(r) for r in ledger.without(topic, ranges).collect()}
+    assert new == {(p, i) for p in (0, 1, 2) for i in range(30)} - set(seen)
+
+
 def test_catch_up_follows_messages_not_files(spark, data_dir, scratch):
     # Part of the topic first, then all of it exported anew: as one file at the
     # same place, and as a folder of files.
