@@ -6,7 +6,9 @@ windows contain the same phrase. Phrases seen in one document only are dropped
 right away. Those confirmed in several documents are compiled into Aho-Corasick
 automata, each holding the phrases of one shard of documents, and the shard's
 texts stream through it to locate every occurrence. Windows around the
-occurrences are then compared in full, which settles who had them first.
+occurrences are then compared in full, which settles who had them first. A
+passage that very many documents share is first settled among parts of them, and
+then among the earliest document of each part.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from marketlens.llm.words import UNSPACED, TextBlock, Words, ngram_hashes, text_
 
 WINDOW = 50
 PHRASE = 8
+HOLDERS_PER_PART = 1000
 _FIRST_SYMBOL = 0x10000  # 2**20 characters from here on are valid and stand for hashed words
 
 
@@ -87,26 +90,29 @@ def _locate(batches: Iterator[pa.RecordBatch], window: int, phrase: int) -> Iter
     """Hashes of all windows around confirmed phrases, found by one automaton for each shard of texts."""
     for batch in batches:
         automaton = ahocorasick.Automaton()
-        for found in set(batch.column(3).flatten().to_pylist()):
-            automaton.add_word(found, True)
+        found = batch.column(3).flatten()
+        for words, parts in set(zip(found.field(0).to_pylist(), found.field(1).to_pylist())):
+            automaton.add_word(words, parts)
         automaton.make_automaton()
         for block in text_blocks(batch.column(2)):
-            rows, starts, keys = [], [], []
+            rows, starts, keys, crowds = [], [], [], []
             for i, words, own in _texts(block):
                 hashes = words.hashes[own]
                 sampled = _sampled(hashes, window, phrase)
-                located = np.zeros(len(hashes) + 1, dtype=bool)
-                located[[end - phrase + 1 for end, _ in automaton.iter(_symbols(hashes))]] = True
+                located = np.zeros(len(hashes) + 1, dtype=np.int32)  # parts of the phrase that begins there
+                for end, parts in automaton.iter(_symbols(hashes)):
+                    located[end - phrase + 1] = parts
                 at = np.flatnonzero(located[sampled])
                 rows.append(np.full(len(at), i))
                 starts.append(at)
                 keys.append(ngram_hashes(hashes, window)[at])
-            rows, starts, keys = map(np.concatenate, (rows, starts, keys))
+                crowds.append(located[sampled[at]])
+            rows, starts, keys, crowds = map(np.concatenate, (rows, starts, keys, crowds))
             ids = batch.column(0).take(pa.array(rows))
             versions = batch.column(1).take(pa.array(rows))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), ids, versions, pa.array(starts.astype(np.int32))],
-                ["key", "doc_id", "version", "start"])
+                [pa.array(keys.view(np.int64)), ids, versions, pa.array(starts.astype(np.int32)), pa.array(crowds)],
+                ["key", "doc_id", "version", "start", "parts"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -128,7 +134,22 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
                 ["doc_id", "version", "removed", "kept_digest"])
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, phrase: int = PHRASE) -> DataFrame:
+def _repeated(windows: DataFrame) -> DataFrame:
+    """The windows whose ``key`` also occurs in a document with a smaller ``doc_id``.
+
+    Windows with one key are dealt over ``parts`` tasks; only those of each
+    part's earliest document have to be compared across the parts.
+    """
+    part = F.pmod(F.xxhash64("doc_id", "start"), F.col("parts"))
+    dealt = windows.withColumn("part", part) \
+        .withColumn("low", F.min("doc_id").over(Window.partitionBy("key", "part")))
+    open_ = settled(dealt.filter("doc_id > low or parts > 1"))
+    across = open_.filter("doc_id = low").withColumn("low", F.min("doc_id").over(Window.partitionBy("key")))
+    return open_.unionByName(across).filter("doc_id > low")
+
+
+def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, phrase: int = PHRASE,
+                             holders_per_part: int = HOLDERS_PER_PART) -> DataFrame:
     """Every row's ``doc_id``, ``n_words``, ``n_removed`` and ``kept_sha256``.
 
     A word goes when it lies in a run of ``window`` words that also starts in
@@ -149,10 +170,11 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, phrase:
     firsts = settled(long.groupBy("digest").agg(F.min("doc_id").alias("first")))
     spoken = long.join(firsts, "digest").filter("doc_id = first") \
         .select("doc_id", "version", F.explode("phrases").alias("phrase"))
-    confirmed = spoken.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")) \
-        .filter("low < high").select("phrase")
+    confirmed = spoken.groupBy("phrase") \
+        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("holders")) \
+        .filter("low < high").select("phrase", F.ceil(F.col("holders") / holders_per_part).cast("int").alias("parts"))
     searched = settled(spoken.join(confirmed, "phrase").groupBy("doc_id", "version")
-                       .agg(F.collect_set("phrase").alias("phrases")))
+                       .agg(F.collect_set(F.struct("phrase", "parts")).alias("phrases")))
 
     def with_text(rows: DataFrame, column: str) -> DataFrame:
         wanted = small_side(rows.select("doc_id", "version"))
@@ -160,10 +182,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, phrase:
             .join(rows, ["doc_id", "version"]).select("doc_id", "version", "text", column)
 
     windows = with_text(searched, "phrases").mapInArrow(
-        lambda b: _locate(b, window, phrase), "key long, doc_id long, version long, start int")
-    earliest = F.min("doc_id").over(Window.partitionBy("key"))
-    repeats = settled(windows.withColumn("low", earliest).filter("doc_id > low")
-                      .groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts")))
+        lambda b: _locate(b, window, phrase), "key long, doc_id long, version long, start int, parts int")
+    repeats = settled(_repeated(windows).groupBy("doc_id", "version")
+                      .agg(F.collect_list("start").alias("starts")))
     cut = with_text(repeats, "starts").mapInArrow(
         lambda b: _cut(b, window), "doc_id long, version long, removed long, kept_digest string")
 

@@ -93,6 +93,14 @@ def test_repeated_passages_equal_brute_force(spark, window, phrase):
     assert all(r.n_removed == 0 for r in found if r.doc_id is None)
 
 
+def test_passages_shared_by_many_documents(spark):
+    shared = prose(21, 60)
+    rows = [(i, f"{prose(300 + i, 10 + i % 7)} {shared} {prose(500 + i, 9)}", None, None) for i in range(40)]
+    rows += [(90, " ".join([shared] * 5), None, None), (-3, " ".join(shared.split()[3:]), None, None)]
+    found = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), holders_per_part=4).collect()
+    assert {r.doc_id: tuple(r[1:]) for r in found} == expected_cut(rows, 50)
+
+
 def test_passages_of_an_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 
