@@ -103,9 +103,11 @@ def _locate(batches: Iterator[pa.RecordBatch], window: int, phrase: int) -> Iter
                 for end, parts in automaton.iter(_symbols(hashes)):
                     located[end - phrase + 1] = parts
                 at = np.flatnonzero(located[sampled])
+                found, first = np.unique(ngram_hashes(hashes, window)[at], return_index=True)
+                at = at[first]  # a window that a text repeats is compared once
                 rows.append(np.full(len(at), i))
                 starts.append(at)
-                keys.append(ngram_hashes(hashes, window)[at])
+                keys.append(found)
                 crowds.append(located[sampled[at]])
             rows, starts, keys, crowds = map(np.concatenate, (rows, starts, keys, crowds))
             ids = batch.column(0).take(pa.array(rows))
@@ -116,13 +118,14 @@ def _locate(batches: Iterator[pa.RecordBatch], window: int, phrase: int) -> Iter
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """How many words the windows at ``starts`` cover in each text, and the digest of the others."""
+    """How many words the windows at ``starts`` and their repeats cover in each text, and the digest of the others."""
     for batch in batches:
         for block in text_blocks(batch.column(2)):
             removed, digests = [], []
             for i, words, own in _texts(block):
                 edge = np.zeros(own.stop - own.start + 1, dtype=np.int64)
-                starts = np.unique(np.array(batch.column(3)[i].as_py(), dtype=np.int64))
+                keys = ngram_hashes(words.hashes[own], window)
+                starts = np.flatnonzero(np.isin(keys, keys[np.array(batch.column(3)[i].as_py(), dtype=np.int64)]))
                 np.add.at(edge, starts, 1)
                 np.add.at(edge, starts + window, -1)
                 keep = np.cumsum(edge[:-1]) == 0
