@@ -1,16 +1,14 @@
 """Mixing sources to target weights, counted in words.
 
 A mix wants each source to fill a given share of the words, while small
-sources may be repeated only so often. Every source gives its target to the
-word, however small it is beside the others. Which words it gives is settled by
-a seeded random order of its documents; when it owes more words than it has, the
-order starts again from the beginning.
-
-``block_quotas`` apportions whole blocks of words to sources and shards by the
-Sainte-Laguë method: the next block always goes to the source with the highest
-quotient target / (2 * blocks so far + 1), and blocks are dealt to the shards in
-the order they were won. ``mix_sources`` settles amounts per source only and
-assigns no shards.
+sources may be repeated only so often. The mix is cut into equal blocks of
+words, small enough for the smallest source, and apportioned by the Sainte-Laguë
+method: the next block always goes to the source with the highest quotient
+target / (2 * blocks so far + 1). Each source's blocks are dealt to
+the shards in equal runs, so every shard gets a whole-numbered quota of each source,
+less than one block from its even share. Which words fill a source's blocks
+is settled by a seeded random order of its documents; when it owes more words
+than it has, the order starts again from the beginning.
 """
 
 from __future__ import annotations
@@ -24,8 +22,8 @@ from marketlens.llm.tables import contents, packed, read_table, settled, small_s
 
 DEFAULT_WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
-BLOCKS_PER_SOURCE = 500
-SLICES = 256
+LEAST_BLOCKS = 10_000
+ROWS_PER_SLICE = 100_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS,
@@ -60,40 +58,43 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS,
         .select(*sizes.columns, "source_rank", "target")
 
 
-def block_quotas(targets: DataFrame, shards: int = 1, max_repeats: int = MAX_REPEATS,
-                 blocks_per_source: int = BLOCKS_PER_SOURCE) -> DataFrame:
-    """Blocks won by each source in each shard, by highest quotients.
+def block_quotas(targets: DataFrame, max_repeats: int = MAX_REPEATS,
+                 least_blocks: int = LEAST_BLOCKS) -> DataFrame:
+    """Blocks won by each source, by highest quotients.
 
-    Returns the columns of ``targets`` with ``block_words`` (words in a block),
-    ``shard`` and ``blocks``. There are about ``blocks_per_source`` blocks for
-    each source on average, whatever the size of the data, and no source wins
-    more than ``max_repeats`` times its size. Equal quotients go to the source
-    that comes first.
+    Returns ``targets`` with ``block_words`` (words in a block) and ``blocks``.
+    Blocks are so small that the smallest target fills about ``least_blocks``,
+    or one word each. No source wins more than ``max_repeats`` times its size.
+    Equal quotients go to the source that comes first.
     """
     whole = Window.partitionBy()
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(whole)
     planned = targets.withColumn("mix_words", F.sum("source_size").over(whole)) \
-        .withColumn("block_words", F.greatest(F.lit(1), F.floor(
-            F.col("mix_words") / (F.count("*").over(whole) * blocks_per_source)))) \
-        .withColumn("house", F.floor(F.col("mix_words") / F.col("block_words")))
-    # No source is ever more than its rounded-up share plus the number of sources ahead.
-    most = F.least(F.floor(max_repeats * F.col("source_size") / F.col("block_words")),
-                   F.ceil(F.col("target") / F.col("block_words")) + F.count("*").over(whole))
-    seats = planned.withColumn("most", most).filter("most > 0") \
-        .withColumn("seat", F.explode(F.sequence(F.lit(0).cast("long"), F.col("most") - 1))) \
+        .withColumn("block_words", F.greatest(F.lit(1), F.floor(smallest / least_blocks)).cast("long")) \
+        .withColumn("due", F.floor(F.col("target") / F.col("block_words")))
+    # Rounding moves a source by a few blocks at most, so only the quotients near its share are compared.
+    slack = 2 + F.ceil(2 * F.count("*").over(whole) * F.col("target") / F.greatest(F.col("mix_words"), F.lit(1)))
+    seats = planned.withColumn("most", F.least(
+        F.floor(max_repeats * F.col("source_size") / F.col("block_words")), F.col("due") + slack)) \
+        .withColumn("sure", F.greatest(F.lit(0), F.least("most", F.col("due") - slack))) \
+        .withColumn("open", F.floor(F.col("mix_words") / F.col("block_words")) - F.sum("sure").over(whole)) \
+        .withColumn("seat", F.explode_outer(
+            F.when(F.col("most") > F.col("sure"), F.sequence(F.col("sure"), F.col("most") - 1)))) \
         .withColumn("place", F.row_number().over(Window.orderBy(
-            (F.col("target") / (2 * F.col("seat") + 1)).desc(), "source_rank")) - 1) \
-        .filter(F.col("place") < F.col("house"))
-    return seats.groupBy(*targets.columns, "block_words", (F.col("place") % shards).alias("shard")) \
-        .agg(F.count("*").alias("blocks"))
+            (F.col("target") / (2 * F.col("seat") + 1)).desc_nulls_last(), "source_rank")))
+    return seats.groupBy(*targets.columns, "block_words", "sure") \
+        .agg(F.count(F.when(F.col("place") <= F.col("open"), F.col("seat"))).alias("more")) \
+        .withColumn("blocks", F.col("sure") + F.col("more")).drop("sure", "more")
 
 
 def _running_total(rows: DataFrame, group: str, value: str, order: Column) -> DataFrame:
     """``rows`` with ``before``: the sum of ``value`` over the group's rows earlier in ``order``.
 
-    ``order`` is uniform in (0, 1). A large group is cut into slices of that
-    range, which are summed first, so no task holds a whole group.
+    ``order`` is uniform in (0, 1). A group is cut into as many ``slices`` of
+    that range as its rows say, which are summed first, so no task holds a
+    whole large group.
     """
-    sliced = rows.withColumn("at", order).withColumn("slice", F.floor(F.col("at") * SLICES))
+    sliced = rows.withColumn("at", order).withColumn("slice", F.floor(F.col("at") * F.col("slices")))
     starts = sliced.groupBy(group, "slice").agg(F.sum(value).alias("held")).select(
         F.col(group).alias("_group"), F.col("slice").alias("_slice"), (F.sum("held").over(
             Window.partitionBy(group).orderBy("slice")) - F.col("held")).alias("start"))
@@ -106,26 +107,28 @@ def _running_total(rows: DataFrame, group: str, value: str, order: Column) -> Da
 
 
 def mix_sources(rows: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS,
-                max_repeats: int = MAX_REPEATS, seed: int = 29) -> DataFrame:
+                max_repeats: int = MAX_REPEATS, seed: int = 29, shards: int = 1) -> DataFrame:
     """Every row of ``rows`` (``source``, ``size`` in words) with its share in the mix.
 
     Adds ``source_size`` and ``target`` of the row's source, ``taken`` (words
-    of this row in the mix, repeats counted; at most ``max_repeats * size``)
-    and ``copies`` (how often the mix holds the row's middle word: how often to
-    write it when rows stay whole). Rows of size 0 or NULL take no part and get
-    zeros. A NULL source is a source of its own. The same rows and seed always
-    give the same mix.
+    of this row in the mix, repeats counted; at most ``max_repeats * size``),
+    ``copies`` (how often the mix holds the row's middle word: how often to
+    write it when rows stay whole) and ``copy_shards`` (for each copy the shard,
+    from 0, whose block holds that word). Rows of size 0 or NULL take no part and
+    get zeros and no shards. A NULL source is a source of its own. The same rows
+    and seed always give the same mix.
     """
-    made = ("source_size", "target", "taken", "copies")
+    made = ("source_size", "target", "taken", "copies", "copy_shards")
     work = rows.select(
         packed(rows, *made).alias("row"), F.col("source"),
         F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("words"),
         F.xxhash64(F.lit(seed), *contents(rows)).alias("content"))
-    sizes = work.groupBy("source").agg(F.sum("words").alias("source_size"))
-    targets = source_targets(sizes, weights, max_repeats)
-    plan = settled(targets.select(
-        F.col("source").alias("_source"), "source_rank", "source_size", "target",
-        F.round("target").cast("long").alias("won")))
+    sizes = work.groupBy("source").agg(
+        F.sum("words").alias("source_size"), F.ceil(F.count("*") / ROWS_PER_SLICE).alias("slices"))
+    quotas = block_quotas(source_targets(sizes, weights, max_repeats), max_repeats)
+    plan = settled(quotas.select(
+        F.col("source").alias("_source"), "source_rank", "source_size", "slices", "target", "block_words",
+        "blocks", (F.col("blocks") * F.col("block_words")).alias("won")))
 
     placed = _running_total(
         work.join(small_side(plan), F.col("source").eqNullSafe(F.col("_source"))),
@@ -135,10 +138,17 @@ def mix_sources(rows: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS,
     rest = F.col("won") - rounds * size
     partly = F.least(F.greatest(rest - F.col("before"), F.lit(0)), F.col("words"))
     middle = F.col("before") + F.floor(F.col("words") / 2)
+    copies = F.when(F.col("words") > 0, rounds + (middle < rest).cast("long")).otherwise(F.lit(0)).cast("long")
+
+    def shard(turn: Column) -> Column:
+        block = F.floor((middle + turn * size) / F.col("block_words"))
+        return F.floor(block * shards / F.col("blocks")).cast("int")
+
+    turns = F.when(copies > 0, F.sequence(F.lit(0).cast("long"), copies - 1)) \
+        .otherwise(F.array().cast("array<bigint>"))
     return placed.select(
         "row.*", "source_size", "target", (rounds * F.col("words") + partly).alias("taken"),
-        F.when(F.col("words") > 0, rounds + (middle < rest).cast("long"))
-        .otherwise(F.lit(0)).cast("long").alias("copies"))
+        copies.alias("copies"), F.transform(turns, shard).alias("copy_shards"))
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
