@@ -32,8 +32,9 @@ FOUND = ("n_words long, hits array<struct<start:long,stop:long>>, items array<st
 
 
 class Suffixes(NamedTuple):
-    """Benchmark suffixes of ``lengths`` words, whose words are the rows of ``words``."""
+    """Benchmark suffixes, each ``lengths`` words long from its place in ``words`` on."""
 
+    window: int
     words: np.ndarray
     lengths: np.ndarray
     places: np.ndarray
@@ -51,17 +52,16 @@ def benchmark_suffixes(names: pa.Array, texts: pa.Array, window: int = WINDOW) -
             own = found.hashes[found.bounds[i]:found.bounds[i + 1]]
             width = min(window, len(own))
             if width:
-                rows = np.zeros((len(own) - width + 1, window), dtype=np.uint64)
-                rows[:, :width] = np.lib.stride_tricks.sliding_window_view(own, width)
-                words.append(rows)
-                lengths.append(np.full(len(rows), width))
-                places.append(base + np.arange(len(rows)))
-                items.append(np.full(len(rows), block.first + i))
-                base += len(own) + window  # a gap, so that no match runs on into the next item
+                count = len(own) - width + 1
+                words += [own, np.zeros(window, dtype=np.uint64)]  # a gap, so that no match runs on into the next item
+                lengths.append(np.full(count, width, dtype=np.int32))
+                places.append(base + np.arange(count))
+                items.append(np.full(count, block.first + i, dtype=np.int32))
+                base += len(own) + window
     if not words:
         none = np.zeros(0, dtype=np.int64)
-        return Suffixes(np.zeros((0, window), dtype=np.uint64), none, none, none, names)
-    return Suffixes(*map(np.concatenate, (words, lengths, places, items)), names)
+        return Suffixes(window, none.astype(np.uint64), none, none, none, names)
+    return Suffixes(window, *map(np.concatenate, (words, lengths, places, items)), names)
 
 
 def suffix_array(values: np.ndarray) -> np.ndarray:
@@ -98,11 +98,11 @@ def search(values: np.ndarray, order: np.ndarray, wanted: Suffixes) -> tuple[np.
     """First and last+1 entry of ``order`` that begin with each wanted suffix."""
     low = np.zeros(len(wanted.lengths), dtype=np.int64)
     high = np.full(len(wanted.lengths), len(order))
-    for k in range(wanted.words.shape[1]):
+    for k in range(wanted.window):
         open_ = np.flatnonzero((wanted.lengths > k) & (low < high))
         if not len(open_):
             break
-        goal, bounds = wanted.words[open_, k], []
+        goal, bounds = wanted.words[wanted.places[open_] + k], []
         for after in (False, True):
             left, right = low[open_].copy(), high[open_].copy()
             while (left < right).any():
@@ -120,7 +120,7 @@ def search(values: np.ndarray, order: np.ndarray, wanted: Suffixes) -> tuple[np.
 
 def _occurrences(values: np.ndarray, wanted: Suffixes) -> tuple[np.ndarray, np.ndarray]:
     """All (position in ``values``, wanted suffix) at which a suffix occurs."""
-    places, which, overlap = [], [], wanted.words.shape[1] - 1
+    places, which, overlap = [], [], wanted.window - 1
     for first in range(0, max(len(values), 1), SHARD_WORDS):
         part = values[first:first + SHARD_WORDS + overlap]
         if not len(part):
