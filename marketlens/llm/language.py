@@ -87,12 +87,25 @@ def _count_grams(batches):
                     ["lang", "gram", "times"])
 
 
+def _best_rank(owner: np.ndarray, which: np.ndarray, times: np.ndarray, contexts: int) -> np.ndarray:
+    """For each context its place by frequency in the language where it comes first."""
+    pairs, place = np.unique(which * contexts + owner, return_inverse=True)
+    language, context = np.divmod(pairs, contexts)
+    turn = np.lexsort((context, -np.bincount(place, weights=times, minlength=len(pairs)), language))
+    rank = np.arange(len(pairs)) - np.searchsorted(language, language[turn])
+    best = np.full(contexts, len(pairs))
+    np.minimum.at(best, context[turn], rank)
+    return best
+
+
 def build_trees(languages: list[str], which: np.ndarray, grams: np.ndarray, times: np.ndarray,
                 least_seen: int = LEAST_SEEN, most_contexts: int = MOST_CONTEXTS) -> LanguageModel:
     """Compile counts of four-symbol runs (``grams``, of language ``which``) into code lengths.
 
-    A context is kept when it was seen ``least_seen`` times, the most frequent
-    ``most_contexts`` at most; rarer ones use the longest kept shorter context.
+    A context is kept when it was seen ``least_seen`` times, ``most_contexts`` of
+    each length at most: the most frequent of every language first, so that a
+    language with few texts keeps its own. Others use the longest kept shorter
+    context.
     """
     parts = np.stack([(grams >> shift) & 0xFF for shift in (24, 16, 8, 0)], axis=1).astype(np.int64)
     known = np.unique(np.append(parts, _BLANK))
@@ -111,7 +124,7 @@ def build_trees(languages: list[str], which: np.ndarray, grams: np.ndarray, time
         kept, owner = np.unique(keys, return_inverse=True)
         seen = np.bincount(owner, weights=times, minlength=len(kept))
         rank = np.full(len(kept), -1)
-        chosen = np.lexsort((kept, -seen))[:most_contexts]
+        chosen = np.lexsort((kept, -seen, _best_rank(owner, which, times, len(kept))))[:most_contexts]
         chosen = chosen[seen[chosen] >= (least_seen if order else 0)]
         rank[chosen] = np.arange(len(chosen))
         use = rank[owner] >= 0
@@ -142,17 +155,19 @@ def build_trees(languages: list[str], which: np.ndarray, grams: np.ndarray, time
 def learn_languages(documents: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Trees for every value of ``lang`` from about ``sample_per_language`` of its documents.
 
-    Documents without text or language teach nothing. The sample is drawn by a
-    hash of the text, so copies count once or not at all, in every run alike.
+    Documents without text or language teach nothing. The sample is drawn from
+    each language's different texts by a hash of the text, so copies count once,
+    and every run draws the same.
     """
     usable = documents.filter(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
-    sizes = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
+    sizes = {r.lang: r["count"] for r in usable.select("lang", F.xxhash64("text")).distinct()
+             .groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel((), np.zeros(256, np.int64), np.zeros(1, np.int32), np.zeros((1, 1), np.float32))
     shares = F.create_map(*[F.lit(x) for lang, n in sorted(sizes.items())
                             for x in (lang, sample_per_language / n)])
     sample = usable.filter(unit_hash(F.col("text")) < F.element_at(shares, F.col("lang")))
-    counted = sample.select("lang", "text") \
+    counted = sample.select("lang", "text").distinct() \
         .mapInArrow(_count_grams, "lang string, gram long, times long") \
         .groupBy("lang", "gram").agg(F.sum("times").alias("times")).toPandas()
     languages = sorted(sizes)

@@ -1,11 +1,15 @@
 import random
+from collections import Counter
+from math import log2
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marketlens.llm.language import learn_languages, predict_language
+from marketlens.llm.language import (LEAST_SEEN, SYMBOLS, build_trees, code_lengths, learn_languages,
+                                     predict_language)
 from marketlens.llm.quality import KEEP_SCORE, fit_preferences, learn_quality, quality_score, text_features
 from tests.llm.samples import SCHEMA, odd_documents, prose
 
@@ -31,6 +35,54 @@ def test_languages_of_unseen_texts(spark):
     assert found.filter("found.lang = lang and found.score > 0.9").count() == len(asked)
 
 
+def expected_bits(taught, text, language):
+    """The code length by definition: escape to shorter contexts, one symbol after the other."""
+    counts, seen = Counter(), Counter()
+
+    def steps(text):
+        data = b"   " + bytes(SYMBOLS[list(text.encode())])
+        return [(data[i - 3:i], data[i]) for i in range(3, len(data))]
+
+    for lang, known in taught:
+        for history, symbol in steps(known):
+            for order in range(4):
+                counts[lang, history[3 - order:], symbol] += 1
+                seen[history[3 - order:]] += 1
+    alphabet = {symbol for _, _, symbol in counts} | {ord(" ")}
+
+    def chance(history, symbol, order):
+        if order < 0:
+            return 1 / (len(alphabet) + 1)
+        shorter, context = chance(history, symbol, order - 1), history[3 - order:]
+        after = [counts[language, context, s] for s in alphabet if counts[language, context, s]]
+        if not after or (order and seen[context] < LEAST_SEEN):
+            return shorter
+        return (counts[language, context, symbol] + len(after) * shorter) / (sum(after) + len(after))
+
+    return -sum(log2(chance(history, symbol, 3)) for history, symbol in steps(text))
+
+
+def test_code_lengths_equal_their_definition(spark):
+    taught = [(lang, speech(lang, i, 20)) for i in range(6) for lang in SYLLABLES]
+    rows = [(i, text, lang, None) for i, (lang, text) in enumerate(taught + taught[:5])]  # copies count once
+    model = learn_languages(spark.createDataFrame(rows, SCHEMA))
+    texts = [speech("aa", 50, 4), speech("bb", 51, 4), "Ein Z\tmo 12, rü", "x"]
+    found = code_lengths(pa.array(texts), model)
+    for i, text in enumerate(texts):
+        assert found[i] == pytest.approx([expected_bits(taught, text, lang) for lang in model.languages], rel=1e-4)
+
+
+def test_rare_language_keeps_its_contexts():
+    # Made-up counts: the first language has 40 frequent contexts, the second two rare ones.
+    grams = np.array([(97 + i // 20 << 24) | (97 + i % 20 << 16) | (97 << 8) | 98 for i in range(40)]
+                     + [(120 << 24) | (120 << 16) | (s << 8) | 98 for s in (121, 122)])
+    which = np.array([0] * 40 + [1] * 2)
+    model = build_trees(["often", "rare"], which, grams, np.where(which, 5.0, 1000.0), most_contexts=4)
+    size = round(len(model.contexts) ** (1 / 3))
+    rows = [model.contexts[(model.codes[120] * size + model.codes[120]) * size + model.codes[s]] for s in (121, 122)]
+    assert len(set(rows)) == 2 and model.contexts.max() in range(1, 14)
+
+
 def test_texts_without_letters_have_no_language(spark):
     taught = [(i, speech(lang, i), lang, None) for i in range(5) for lang in SYLLABLES]
     model = learn_languages(spark.createDataFrame(taught, SCHEMA))
