@@ -23,6 +23,7 @@ from marketlens.llm.tables import contents, packed, read_table, settled, small_s
 DEFAULT_WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 LEAST_BLOCKS = 10_000
+LEAST_SLICES = 256
 ROWS_PER_SLICE = 100_000
 
 
@@ -124,7 +125,8 @@ def mix_sources(rows: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS,
         F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("words"),
         F.xxhash64(F.lit(seed), *contents(rows)).alias("content"))
     sizes = work.groupBy("source").agg(
-        F.sum("words").alias("source_size"), F.ceil(F.count("*") / ROWS_PER_SLICE).alias("slices"))
+        F.sum("words").alias("source_size"),
+        F.greatest(F.lit(LEAST_SLICES), F.ceil(F.count("*") / ROWS_PER_SLICE)).alias("slices"))
     quotas = block_quotas(source_targets(sizes, weights, max_repeats), max_repeats)
     plan = settled(quotas.select(
         F.col("source").alias("_source"), "source_rank", "source_size", "slices", "target", "block_words",
