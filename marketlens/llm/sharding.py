@@ -173,16 +173,14 @@ def shuffle_into_shards(rows: DataFrame, shards: int = DEFAULT_SHARDS, seed: int
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Place every document in one of forty shards and report size, checksum and place.
+    """Shuffle all documents, with their texts, into forty shards and report each one's size, checksum and place.
 
-    ``size`` is the text's UTF-8 length plus a fixed record overhead; ``law``
-    says what is kept equal across shards, here the row counts.
+    Size and checksum are taken from the text that arrived in the shard.
+    ``size`` is its UTF-8 length plus a fixed record overhead; ``law`` says
+    what is kept equal across shards, here the row counts.
     """
-    documents = read_table(spark, folder, "documents")
     text = F.coalesce(F.col("text"), F.lit(""))
-    narrow = settled(documents.select(
+    return shuffle_into_shards(read_table(spark, folder, "documents")).select(
         "doc_id", (F.octet_length(text) + ROW_OVERHEAD_BYTES).cast("long").alias("size"),
-        F.crc32(text).cast("long").alias("text_crc32")))
-    return shuffle_into_shards(narrow).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.crc32(text).cast("long").alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
