@@ -51,8 +51,11 @@ def order_history(orders: DataFrame, lines: DataFrame, topic: DataFrame) -> Data
     """
     # Repeated orders are dropped before the join, where they would multiply lines.
     exported = order_events(one_per_key(orders, ["order_id"]), lines)
+    # The join leaves the exported lines spread by order_id. With the messages spread alike,
+    # both meet where they are: only the messages are shuffled, not the exports again.
+    live = latest_messages(topic, LINE_KEY).repartition("order_id")
     sources = exported.select(F.lit(False).alias("_live"), *EVENT_FIELDS).unionByName(
-        latest_messages(topic, LINE_KEY).select(F.lit(True).alias("_live"), *EVENT_FIELDS))
+        live.select(F.lit(True).alias("_live"), *EVENT_FIELDS))
     return one_per_key(sources, LINE_KEY, "_live").select(*EVENT_FIELDS)
 
 

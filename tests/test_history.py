@@ -3,6 +3,7 @@
 import json
 import math
 import random
+import re
 import unicodedata
 from collections import Counter
 from datetime import date, datetime
@@ -66,6 +67,30 @@ def test_the_latest_message_wins(spark):
                                           ("b", None, "created", None, "c2"), ("c", None, "created", None, None)])
 
 
+def test_conflicting_copies_and_missing_keys(spark):
+    day = datetime(2026, 5, 1)
+    orders = spark.createDataFrame([(order, customer, "shipped", day, None, None, None, day) for order, customer in
+                                    [("a", "c1"), ("a", "c2"), ("a", None), ("b", "c3"), (None, "c4"), (None, "c5")]],
+                                   schemas.ORDERS)
+    lines = spark.createDataFrame([(order, item, product, "s1", day, Decimal(price), None) for order, item, product, price in
+                                   [("a", 1, "p1", 9), ("a", 1, "p2", 3), ("a", None, "p3", 1), ("a", None, None, 8),
+                                    ("b", None, "p4", 1), (None, 1, "p5", 1)]], schemas.ORDER_LINES)
+    topic = spark.createDataFrame([message("b", None, 0, 1, 1), message("b", 2, 0, 2, 1, product_id="p6")], schemas.TOPIC)
+    found = history.order_history(orders, lines, topic).select("order_id", "order_item_id", "customer_id", "product_id",
+                                                               "price")
+    # Of copies that differ, the greatest stays; a NULL key is a key of its own.
+    assert rows(found.collect()) == rows([
+        ("a", "1", "c2", "p2", Decimal("3.00")), ("a", None, "c2", "p3", Decimal("1.00")), ("b", None, None, None, None),
+        ("b", "2", None, "p6", None), (None, None, "c5", None, None)])
+
+
+def test_exported_lines_are_not_shuffled_again(spark, data_dir):
+    events = plans.history_events(spark, f"{data_dir}/sf0.01")
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    # Only the topic's messages are gathered by order and item; the exports stay where orders met lines.
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id#\d+, order_item_id#\d+", plan)) == 1
+
+
 def test_overdue_orders_of_a_day(spark):
     def event(order, item, seller, status, due, delivered=None, price=Decimal("3.50")):
         return (order, "c", status, item, "p", seller, price, Decimal("0.50"), datetime(2026, 1, 1), delivered, due)
