Live dashboard totals: add up each micro-batch without gathering members twice

Symptom: live_dashboard_views shuffled 142 MB for 0.06 GB of tables.
Evidence: the stream already lets each order, customer and seller of a group through only once, yet every micro-batch was then shuffled by group and member again (24 MB, 442,721 rows).
Fix: totals() can be told that members come once; it then adds the rows up per group within each task and shuffles only these sums.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 643 -> 698 s, shuffle 1.53 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.51 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 186 -> 186 MB; at 6 GB of input CPU 1658 -> 1440 s, shuffle 10.10 -> 6.69 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 3.03 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 235 -> 111 MB; with hot keys, at 1 GB of input CPU 712 -> 673 s, shuffle 1.52 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.51 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 186 -> 186 MB.

@@ -36,7 +36,7 @@ def start_totals(fact_stream: DataFrame, out: str, checkpoint: str, trigger: Tri
     """
     def add(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        summed = tt.totals(batch)
+        summed = tt.totals(batch, members_once=True)  # see new_entries
         earlier = [n for n in finished_snapshots(session, out) if n < batch_id]
         if earlier:
             summed = tt.added(session.read.parquet(snapshot_path(out, earlier[0])), summed)
