@@ -227,6 +227,18 @@ def test_mysql_target_keeps_text_columns_indexable():
     assert "review_score" not in target.column_types
 
 
+def test_only_keys_that_may_be_hot_are_counted(spark):
+    # Made-up uses: 20,000 keys once each, two keys around the bound, and a fifth of all rows without a key.
+    uses = [(f"k{i}",) for i in range(20_000)] + [("busy",)] * 27 + [("nearly",)] * 26 + [(None,)] * 6_000
+    usage = spark.createDataFrame(uses, "key string").repartition(8)
+    assert int(len(uses) * 0.001) == 26
+    assert fs.find_hot_keys(usage, "key", 0.001) == ["busy"]
+    assert fs.maybe_hot(usage, "key", 26, 16_000).count() < 100
+    assert fs.find_hot_keys(usage.where("key like 'k%'"), "key", 0.001) == []
+    assert fs.find_hot_keys(usage.where("key is null"), "key", 0.001) == []
+    assert fs.find_hot_keys(usage.limit(0), "key", 0.001) == []
+
+
 def test_hot_keys_are_salted(spark, data_dir, scratch, batch_fact):
     # Broadcasting is switched off so every side takes the salted layout; the
     # exports' busiest seller holds about a tenth of all lines.
